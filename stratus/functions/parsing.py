@@ -30,4 +30,4 @@ def key_location(key: Column) -> Column:
 
 def key_date(key: Column) -> Column:
     """Business date from the yyyymmdd file name of an object key (null if absent)."""
-    return F.try_to_date(F.nullif(F.regexp_extract(key, _KEY_DATE, 1), F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(F.regexp_extract(key, _KEY_DATE, 1), F.lit("")), "yyyyMMdd")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.numeric import nan_to_null, null_to_nan
-from stratus.schema import DOUBLE_MEASURES, GOLD_COLUMNS
+from stratus.schema import DOUBLE_MEASURES, GOLD_COLUMNS, MEASURES
 
 
 def temperature_rank_key(c: Column) -> Column:
@@ -19,14 +19,29 @@ def temperature_rank_key(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _tie_break(names: list[str]) -> list[Column]:
+    """Descending order on each column, numbers above NaN above null; makes the choice among
+    rows loaded at the same instant deterministic."""
+    order = []
+    for name in names:
+        c = F.col(name)
+        if name in DOUBLE_MEASURES:
+            order += [temperature_rank_key(c).desc_nulls_last(), F.isnan(c).desc()]
+        else:
+            order.append(c.desc_nulls_last())
+    return order
+
+
 def current_rows(gold: DataFrame) -> DataFrame:
-    """One row per (location_id, timestamp): latest ingested_at, ties by greatest temperature.
+    """One row per (location_id, timestamp): latest ingested_at, ties by greatest temperature
+    (NaN and null lowest), remaining ties by the other measures in stored order.
 
     The window is partitioned by the full key, so one busy station spreads over as many
     tasks as it has distinct timestamps. Columns the caller drops later are pruned below
     the window by the optimizer.
     """
-    order = [F.col("ingested_at").desc(), temperature_rank_key(F.col("temperature_c")).desc_nulls_last()]
+    rest = [m for m in MEASURES if m != "temperature_c" and m in gold.columns]
+    order = [F.col("ingested_at").desc(), *_tie_break(["temperature_c"]), *_tie_break(rest)]
     w = Window.partitionBy("location_id", "timestamp").orderBy(*order)
     return gold.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -20,16 +20,10 @@ def temperature_rank_key(c: Column) -> Column:
 
 
 def _tie_break(names: list[str]) -> list[Column]:
-    """Descending order on each column, numbers above NaN above null; makes the choice among
-    rows loaded at the same instant deterministic."""
-    order = []
-    for name in names:
-        c = F.col(name)
-        if name in DOUBLE_MEASURES:
-            order += [temperature_rank_key(c).desc_nulls_last(), F.isnan(c).desc()]
-        else:
-            order.append(c.desc_nulls_last())
-    return order
+    """Descending order on the raw columns (NaN above numbers, null last): makes the choice
+    among rows loaded at the same instant with the same temperature deterministic without
+    materialising extra sort columns."""
+    return [F.col(name).desc_nulls_last() for name in names]
 
 
 def current_rows(gold: DataFrame) -> DataFrame:
@@ -41,7 +35,9 @@ def current_rows(gold: DataFrame) -> DataFrame:
     the window by the optimizer.
     """
     rest = [m for m in MEASURES if m != "temperature_c" and m in gold.columns]
-    order = [F.col("ingested_at").desc(), *_tie_break(["temperature_c"]), *_tie_break(rest)]
+    temperature = F.col("temperature_c")
+    order = [F.col("ingested_at").desc(), temperature_rank_key(temperature).desc_nulls_last(),
+             F.isnan(temperature).desc(), *_tie_break(rest)]
     w = Window.partitionBy("location_id", "timestamp").orderBy(*order)
     return gold.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -3,27 +3,9 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY location_id, "timestamp"
     ORDER BY ingested_at DESC,
-      CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END DESC NULLS LAST, coalesce(isnan(temperature_c), false) DESC,
-      CASE WHEN isnan(temperature_f) THEN NULL ELSE temperature_f END DESC NULLS LAST, coalesce(isnan(temperature_f), false) DESC,
-      CASE WHEN isnan(humidity_pct) THEN NULL ELSE humidity_pct END DESC NULLS LAST, coalesce(isnan(humidity_pct), false) DESC,
-      CASE WHEN isnan(precipitation_mm) THEN NULL ELSE precipitation_mm END DESC NULLS LAST, coalesce(isnan(precipitation_mm), false) DESC,
-      CASE WHEN isnan(precipitation_in) THEN NULL ELSE precipitation_in END DESC NULLS LAST, coalesce(isnan(precipitation_in), false) DESC,
-      CASE WHEN isnan(rain_mm) THEN NULL ELSE rain_mm END DESC NULLS LAST, coalesce(isnan(rain_mm), false) DESC,
-      CASE WHEN isnan(rain_in) THEN NULL ELSE rain_in END DESC NULLS LAST, coalesce(isnan(rain_in), false) DESC,
-      CASE WHEN isnan(snowfall_cm) THEN NULL ELSE snowfall_cm END DESC NULLS LAST, coalesce(isnan(snowfall_cm), false) DESC,
-      CASE WHEN isnan(snowfall_in) THEN NULL ELSE snowfall_in END DESC NULLS LAST, coalesce(isnan(snowfall_in), false) DESC,
-      CASE WHEN isnan(wind_speed_kmh) THEN NULL ELSE wind_speed_kmh END DESC NULLS LAST, coalesce(isnan(wind_speed_kmh), false) DESC,
-      CASE WHEN isnan(wind_speed_mph) THEN NULL ELSE wind_speed_mph END DESC NULLS LAST, coalesce(isnan(wind_speed_mph), false) DESC,
-      CASE WHEN isnan(wind_speed_ms) THEN NULL ELSE wind_speed_ms END DESC NULLS LAST, coalesce(isnan(wind_speed_ms), false) DESC,
-      CASE WHEN isnan(wind_direction_deg) THEN NULL ELSE wind_direction_deg END DESC NULLS LAST, coalesce(isnan(wind_direction_deg), false) DESC,
-      CASE WHEN isnan(wind_gusts_kmh) THEN NULL ELSE wind_gusts_kmh END DESC NULLS LAST, coalesce(isnan(wind_gusts_kmh), false) DESC,
-      CASE WHEN isnan(wind_gusts_mph) THEN NULL ELSE wind_gusts_mph END DESC NULLS LAST, coalesce(isnan(wind_gusts_mph), false) DESC,
-      CASE WHEN isnan(pressure_hpa) THEN NULL ELSE pressure_hpa END DESC NULLS LAST, coalesce(isnan(pressure_hpa), false) DESC,
-      CASE WHEN isnan(pressure_inhg) THEN NULL ELSE pressure_inhg END DESC NULLS LAST, coalesce(isnan(pressure_inhg), false) DESC,
-      CASE WHEN isnan(cloud_cover_pct) THEN NULL ELSE cloud_cover_pct END DESC NULLS LAST, coalesce(isnan(cloud_cover_pct), false) DESC,
-      weather_code DESC NULLS LAST,
-      CASE WHEN isnan(et0_mm) THEN NULL ELSE et0_mm END DESC NULLS LAST, coalesce(isnan(et0_mm), false) DESC,
-      CASE WHEN isnan(et0_in) THEN NULL ELSE et0_in END DESC NULLS LAST, coalesce(isnan(et0_in), false) DESC) AS rn
+      CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END DESC NULLS LAST,
+      coalesce(isnan(temperature_c), false) DESC,
+      temperature_f DESC NULLS LAST, humidity_pct DESC NULLS LAST, precipitation_mm DESC NULLS LAST, precipitation_in DESC NULLS LAST, rain_mm DESC NULLS LAST, rain_in DESC NULLS LAST, snowfall_cm DESC NULLS LAST, snowfall_in DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST, wind_speed_mph DESC NULLS LAST, wind_speed_ms DESC NULLS LAST, wind_direction_deg DESC NULLS LAST, wind_gusts_kmh DESC NULLS LAST, wind_gusts_mph DESC NULLS LAST, pressure_hpa DESC NULLS LAST, pressure_inhg DESC NULLS LAST, cloud_cover_pct DESC NULLS LAST, weather_code DESC NULLS LAST, et0_mm DESC NULLS LAST, et0_in DESC NULLS LAST) AS rn
   FROM gold_obs
 ),
 state AS (

@@ -76,10 +76,25 @@ def with_timestamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn("timestamp", parse_utc_time(F.col("time_text")))
 
 
+def _doc_order() -> Window:
+    """A document's rows by parsed time (null first), then position."""
+    return Window.partitionBy("landing_id").orderBy(F.col("timestamp").asc_nulls_first(), "pos")
+
+
+def flag_first(rows: DataFrame) -> DataFrame:
+    """Adds `kept`: true for the smallest position of each parsed time of a document (null
+    times form one group). One ordered window per document: a row is kept when the row
+    before it in (time, position) order has another time."""
+    w = _doc_order()
+    prev_pos = F.lag("pos").over(w)
+    prev_ts = F.lag("timestamp").over(w)
+    kept = F.col("pos").isNotNull() & (prev_pos.isNull() | ~prev_ts.eqNullSafe(F.col("timestamp")))
+    return rows.withColumn("kept", kept)
+
+
 def keep_first(rows: DataFrame) -> DataFrame:
     """Keeps the smallest position per document and parsed time; null times form one group."""
-    w = Window.partitionBy("landing_id", "timestamp")
-    return rows.withColumn("_first", F.min("pos").over(w)).where(F.col("pos") == F.col("_first")).drop("_first")
+    return flag_first(rows).where(F.col("kept")).drop("kept")
 
 
 def temperature_gate(kept: DataFrame) -> DataFrame:
@@ -132,32 +147,51 @@ def extra_variables(docs: DataFrame) -> DataFrame:
     ).select("object_key", "_v.variable", "_v.kind")
 
 
-def judged_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judges current documents of units to prepare.
+def judged(docs: DataFrame) -> DataFrame:
+    """Judges current documents (landing_id, object_key, location_id, business_date, body).
 
-    Returns (kept rows of accepted documents, one row per document with its reject reason
-    or null). The temperature gate is evaluated on rows kept after deduplication.
+    One pass: each document is parsed once and checked for structure; sound documents are
+    flattened, others keep one placeholder row. Windows partitioned by landing_id then mark
+    the first position per parsed time and evaluate the temperature gate on kept rows, so
+    the whole judgement runs in the document's task. Every row carries the document's
+    `reason` (null when accepted), `kept`, and `doc_first` (one row per document).
     """
     checked = document_checks(docs)
-    sound = checked.where(F.col("structural_reason").isNull())
-    kept = keep_first(with_timestamp(flatten(sound)))
-    gate = temperature_gate(kept).select("landing_id", "passed")
-    has_key = F.map_contains_key(hourly(F.col("doc")), F.lit("temperature_2m"))
-    # A document with no kept rows fails the gate only when it has no temperature key.
-    failed = F.coalesce(~F.col("passed"), ~F.coalesce(has_key, F.lit(False)))
-    verdict = checked.join(gate, "landing_id", "left").select(
+    h = hourly(F.col("doc"))
+    positions = F.when(
+        F.col("structural_reason").isNull(),
+        F.transform(
+            h["time"],
+            lambda t, i: F.struct(
+                i.alias("pos"), t.alias("time_text"), *[to_double(F.get(h[v], i)).alias(v) for v in RAW_VARIABLES]
+            ),
+        ),
+    )
+    rows = checked.select(
         "landing_id",
         "object_key",
         "location_id",
         "business_date",
-        F.coalesce(
-            F.col("structural_reason"),
-            F.when(failed, F.lit("temperature_nulls")),
-        ).alias("reason"),
+        "structural_reason",
+        F.coalesce(F.map_contains_key(h, F.lit("temperature_2m")), F.lit(False)).alias("has_temperature"),
+        F.explode_outer(positions).alias("_p"),
+    ).select(
+        "landing_id", "object_key", "location_id", "business_date", "structural_reason", "has_temperature",
+        F.col("_p.pos").cast("int").alias("pos"), "_p.time_text", *[F.col(f"_p.{v}").alias(v) for v in RAW_VARIABLES],
     )
-    accepted_docs = verdict.where(F.col("reason").isNull()).select("landing_id", "location_id", "business_date")
-    accepted = kept.drop("location_id").join(accepted_docs, "landing_id")
-    return accepted, verdict
+    flagged = flag_first(with_timestamp(rows))
+    doc = Window.partitionBy("landing_id")
+    kept_rows = F.sum(F.col("kept").cast("int")).over(doc)
+    missing = F.col("kept") & (F.col("temperature_2m").isNull() | ~F.col("has_temperature"))
+    missing_rows = F.sum(missing.cast("int")).over(doc)
+    gate_failed = F.when(
+        kept_rows == 0, ~F.col("has_temperature")
+    ).otherwise(missing_rows / kept_rows > NULL_RATIO_LIMIT)
+    reason = F.coalesce(F.col("structural_reason"), F.when(gate_failed, F.lit("temperature_nulls")))
+    return flagged.withColumns({
+        "reason": reason,
+        "doc_first": F.row_number().over(_doc_order()) == 1,
+    })
 
 
 def silver_rows(accepted: DataFrame) -> DataFrame:
@@ -170,14 +204,22 @@ def silver_rows(accepted: DataFrame) -> DataFrame:
 
 def prepare_rows(docs: DataFrame) -> DataFrame:
     """Silver rows of every accepted document among `docs` (current documents with body)."""
-    accepted, _ = judged_rows(docs)
-    return silver_rows(accepted)
+    return silver_rows(accepted_rows(judged(docs)))
+
+
+def accepted_rows(judgement: DataFrame) -> DataFrame:
+    """Kept rows of accepted documents."""
+    return judgement.where(F.col("kept") & F.col("reason").isNull())
 
 
 def rejects(docs: DataFrame) -> DataFrame:
     """Rejected documents among `docs` with the first applying reason."""
-    _, verdict = judged_rows(docs)
-    return verdict.where(F.col("reason").isNotNull()).select("object_key", "location_id", "business_date", "reason")
+    return rejected_documents(judged(docs)).select("object_key", "location_id", "business_date", "reason")
+
+
+def rejected_documents(judgement: DataFrame) -> DataFrame:
+    """One row per rejected document of a judgement."""
+    return judgement.where(F.col("doc_first") & F.col("reason").isNotNull())
 
 
 SILVER_ROW_COLUMNS: list[str] = ["location_id", "business_date", *OBSERVATION_COLUMNS[1:]]

@@ -78,8 +78,11 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pending_documents(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    landings = tables.bronze_landings(spark, folder)
     units = silver.silver_units(tables.silver_obs(spark, folder))
-    return _current(spark, folder).join(units, ["location_id", "business_date"], "left_anti")
+    pending = bronze.bronze_current(landings).join(units, ["location_id", "business_date"], "left_anti")
+    return bronze.with_bodies(pending, landings)
 
 
 def pending_units(spark: SparkSession, folder: str) -> DataFrame:

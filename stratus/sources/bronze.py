@@ -60,7 +60,17 @@ def current_documents(landings: DataFrame) -> DataFrame:
     aggregation before the shuffle, so a key landed many times costs one partial row per
     task. Bodies are then fetched by a join on the unique landing_id.
     """
-    return bronze_current(landings).join(landings.select("landing_id", "body"), "landing_id")
+    return with_bodies(bronze_current(landings), landings)
+
+
+def with_bodies(current: DataFrame, landings: DataFrame) -> DataFrame:
+    """Attaches document bodies to selected landings by the unique landing_id.
+
+    Selections (current documents, pending units) are made on narrow key columns first;
+    this join is the last step before per-document work, which then stays partitioned by
+    landing_id.
+    """
+    return current.join(landings.select("landing_id", "body"), "landing_id")
 
 
 def bronze_current(landings: DataFrame) -> DataFrame:

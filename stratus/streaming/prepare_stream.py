@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from stratus.functions.parsing import key_date, key_location
 from stratus.operators import payload
-from stratus.sources.store import earlier_batches, read_or_empty, write_batch
+from stratus.sources.store import earlier_batches, materialize, read_or_empty, write_batch
 from stratus.streaming.common import file_stream, run_available
 
 LEDGER_SCHEMA = T.StructType([
@@ -38,7 +38,8 @@ def prepare_batch(spark: SparkSession, landings: DataFrame, batch_id: int, silve
     )
     unit = ["location_id", "business_date"]
     open_docs = docs.join(silver_units, unit, "left_anti").join(prepared_before.select(*unit), unit, "left_anti")
-    accepted, verdict = payload.judged_rows(open_docs)
+    judgement = materialize(payload.judged(open_docs))
+    verdict = judgement.where(F.col("doc_first"))
     landed = open_docs.select("landing_id", "landed_at")
     first = (
         verdict.where(F.col("reason").isNull())
@@ -47,10 +48,11 @@ def prepare_batch(spark: SparkSession, landings: DataFrame, batch_id: int, silve
         .agg(F.min(F.struct("landed_at", "landing_id")).alias("_first"))
         .select(*unit, F.col("_first.landing_id").alias("landing_id"))
     )
+    accepted = payload.accepted_rows(judgement)
     rows = payload.silver_rows(accepted.join(first.select("landing_id"), "landing_id", "left_semi"))
     write_batch(rows, f"{root}/silver", batch_id, "business_date")
     write_batch(first, f"{root}/prepared", batch_id)
-    rejected = verdict.where(F.col("reason").isNotNull()).select("landing_id", "object_key", *unit, "reason")
+    rejected = payload.rejected_documents(judgement).select("landing_id", "object_key", *unit, "reason")
     write_batch(rejected, f"{root}/rejects", batch_id)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from stratus.functions.parsing import key_date, key_location
 from stratus.operators import payload
-from stratus.sources.store import earlier_batches, materialize, read_or_empty, write_batch
+from stratus.sources.store import BUCKET, bucket_of, earlier_batches, materialize, read_or_empty, write_batch
 from stratus.streaming.common import file_stream, run_available
 
 LEDGER_SCHEMA = T.StructType([
@@ -25,8 +25,16 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def prepare_batch(spark: SparkSession, landings: DataFrame, batch_id: int, silver_units: DataFrame, root: str) -> None:
-    """Prepares the open units of one micro-batch of landings."""
+def prepare_batch(
+    spark: SparkSession,
+    landings: DataFrame,
+    batch_id: int,
+    silver_units: DataFrame,
+    root: str,
+    granularity: str = "day",
+) -> None:
+    """Prepares the open units of one micro-batch of landings; Silver rows are written
+    partitioned by business-date bucket."""
     prepared_before = earlier_batches(spark, f"{root}/prepared", LEDGER_SCHEMA, batch_id)
     docs = landings.select(
         "landing_id",
@@ -50,7 +58,8 @@ def prepare_batch(spark: SparkSession, landings: DataFrame, batch_id: int, silve
     )
     accepted = payload.accepted_rows(judgement)
     rows = payload.silver_rows(accepted.join(first.select("landing_id"), "landing_id", "left_semi"))
-    write_batch(rows, f"{root}/silver", batch_id, "business_date")
+    bucketed = rows.withColumn(BUCKET, bucket_of(F.col("business_date"), granularity))
+    write_batch(bucketed, f"{root}/silver", batch_id, BUCKET)
     write_batch(first, f"{root}/prepared", batch_id)
     rejected = payload.rejected_documents(judgement).select("landing_id", "object_key", *unit, "reason")
     write_batch(rejected, f"{root}/rejects", batch_id)
@@ -62,6 +71,7 @@ def prepare_silver_stream(
     silver_units: DataFrame,
     root: str,
     files_per_batch: int | None = None,
+    granularity: str = "day",
 ) -> DataFrame:
     """Runs the preparation stream over the landing files under `source` (oldest first)
     and returns every Silver row it has written under `root`."""
@@ -69,7 +79,7 @@ def prepare_silver_stream(
     stream = file_stream(spark, source, schema, files_per_batch)
     run_available(
         stream,
-        lambda df, batch_id: prepare_batch(spark, df, batch_id, silver_units, root),
+        lambda df, batch_id: prepare_batch(spark, df, batch_id, silver_units, root, granularity),
         f"{root}/checkpoint",
         f"prepare_silver_stream_{abs(hash(root))}",
     )

@@ -47,3 +47,13 @@ def export_jdbc(
             .option("batchsize", batchsize)
             .jdbc(url, name, properties=properties)
         )
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Registers the base tables and serve relations as temporary views for SQL users
+    (`spark.sql("SELECT ... FROM daily_summary")`); safe to repeat. Returns the names."""
+    names = []
+    for name, df in export_tables(spark, folder).items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

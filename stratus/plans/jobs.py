@@ -92,7 +92,7 @@ def prepare_into(
     if force:
         replace_units(spark, rows, silver_dir)
     else:
-        rows.write.mode("append").partitionBy("business_date").parquet(silver_dir)
+        time_ordered(rows).write.mode("append").partitionBy("business_date").parquet(silver_dir)
     report = PrepareReport(
         rows=rows,
         rejects=payload.rejected_documents(judgement).select("object_key", *UNIT, "reason"),
@@ -115,7 +115,14 @@ def replace_units(spark: SparkSession, rows: DataFrame, silver_dir: str) -> None
     schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("business_date", T.DateType())])
     existing = read_partitions(spark, silver_dir, schema, "business_date", dates)
     kept = existing.join(rows.select(*UNIT).distinct(), UNIT, "left_anti")
-    replace_partitions(materialize(kept.unionByName(rows.select(*kept.columns))), silver_dir, "business_date")
+    merged = time_ordered(kept.unionByName(rows.select(*kept.columns)))
+    replace_partitions(materialize(merged), silver_dir, "business_date")
+
+
+def time_ordered(rows: DataFrame) -> DataFrame:
+    """Silver rows ordered by unit and time within each file (missing times last), so file
+    statistics on timestamp let readers skip row groups."""
+    return rows.sortWithinPartitions("business_date", "location_id", F.col("timestamp").asc_nulls_last())
 
 
 @dataclass

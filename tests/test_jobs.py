@@ -76,3 +76,12 @@ def test_catalog_rewrite(spark, small, scratch_dir):
     merged, rejected = jobs.rewrite_catalog(spark, small, f"{scratch_dir}/catalog")
     same(merged, maintenance.location_upsert(spark, small), ["location_id"])
     assert set(rejected.columns) == {"update_id", "location_id", "reason"}
+
+
+def test_views_for_sql_users(spark, small):
+    from stratus.plans.export import register_views
+
+    names = register_views(spark, small)
+    register_views(spark, small)
+    assert "daily_summary" in names
+    assert spark.sql("SELECT count(*) AS n FROM daily_summary").first().n == serve.daily_summary(spark, small).count()

@@ -19,6 +19,18 @@ SESSION_SETTINGS: dict[str, str] = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB of observations):
+# many shuffle partitions that adaptive execution coalesces to the advisory size, large
+# input splits, and skew splitting for joins on busy stations and days.
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "16384",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str | None = None, app: str = "stratus", **extra: str) -> SparkSession:
     """A session with the stratus settings; `extra` adds or overrides settings."""
     builder = SparkSession.builder.appName(app)

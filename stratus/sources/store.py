@@ -37,10 +37,14 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column
     """Rows of the partitions of `path` named in `values` (one column, `column`).
 
     The semi join on the partition column lets dynamic partition pruning skip the other
-    partitions' files.
+    partitions' files. Bucket lists are bounded by the covered time span (one value per
+    day or month), and broadcast behind the same size check as dimensions.
     """
+    from stratus.operators.dimension import fits_broadcast
+
     table = read_or_empty(spark, path, schema)
-    return table.join(F.broadcast(values.select(column).distinct()), column, "left_semi")
+    buckets = values.select(column).distinct()
+    return table.join(F.broadcast(buckets) if fits_broadcast(buckets) else buckets, column, "left_semi")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ gate AS (
     CAST(count(*) FILTER (WHERE temperature_2m IS NULL OR NOT has_temperature) AS BIGINT) AS null_temps
   FROM kept GROUP BY 1, 2
 ),
-verdict AS (
+outcome AS (
   SELECT d.landing_id, d.object_key, d.location_id, d.business_date,
     CASE
       WHEN d.is_corrupt THEN 'unparseable'
@@ -77,7 +77,7 @@ verdict AS (
     END AS reason
   FROM docs d LEFT JOIN gate g USING (landing_id)
 ),
-prepared AS (SELECT v.location_id, v.business_date, k."timestamp" FROM kept k JOIN verdict v USING (landing_id) WHERE v.reason IS NULL),
+prepared AS (SELECT v.location_id, v.business_date, k."timestamp" FROM kept k JOIN outcome v USING (landing_id) WHERE v.reason IS NULL),
 w AS (
   SELECT file_key, min(location_id) AS location_id, count(DISTINCT location_id) AS nloc,
     CAST(count(*) - count("timestamp") AS BIGINT) AS null_time_rows, CAST(count("timestamp") AS BIGINT) AS silver_rows,
@@ -163,6 +163,6 @@ counts AS (
 )
 SELECT 'units_prepared' AS metric, CAST(count(*) AS BIGINT) AS value FROM (SELECT DISTINCT location_id, business_date FROM prepared)
 UNION ALL SELECT 'rows_prepared', CAST(count(*) AS BIGINT) FROM prepared
-UNION ALL SELECT 'units_rejected', CAST(count(*) AS BIGINT) FROM verdict WHERE reason IS NOT NULL
+UNION ALL SELECT 'units_rejected', CAST(count(*) AS BIGINT) FROM outcome WHERE reason IS NOT NULL
 UNION ALL SELECT 'rows_published', CAST(count(*) AS BIGINT) FROM silver_obs WHERE file_key IN (SELECT file_key FROM elig)
 UNION ALL SELECT 'rows_' || relation, row_count FROM counts

@@ -47,10 +47,10 @@ def prepare_batch(
     unit = ["location_id", "business_date"]
     open_docs = docs.join(silver_units, unit, "left_anti").join(prepared_before.select(*unit), unit, "left_anti")
     judgement = materialize(payload.judged(open_docs))
-    verdict = judgement.where(F.col("doc_first"))
+    outcome = judgement.where(F.col("doc_first"))
     landed = open_docs.select("landing_id", "landed_at")
     first = (
-        verdict.where(F.col("reason").isNull())
+        outcome.where(F.col("reason").isNull())
         .join(landed, "landing_id")
         .groupBy(*unit)
         .agg(F.min(F.struct("landed_at", "landing_id")).alias("_first"))

@@ -132,3 +132,21 @@ def pending_units(current: DataFrame, silver_units: DataFrame) -> DataFrame:
     return current.join(silver_units, ["location_id", "business_date"], "left_anti").select(
         "location_id", "business_date", "object_key"
     )
+
+
+def landing_latency(current: DataFrame) -> DataFrame:
+    """Per business date: units with a current document, the mean and largest delay in
+    hours from the end of the business date (00:00 UTC the next day) to the current
+    landing, and how many extra landings reruns added."""
+    day_end = F.to_timestamp(F.date_add(F.col("business_date"), 1))
+    hours = (F.unix_micros(F.col("landed_at")) - F.unix_micros(day_end)) / 3.6e9
+    return (
+        current.where(F.col("business_date").isNotNull())
+        .groupBy("business_date")
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.avg(hours).alias("avg_delay_hours"),
+            F.max(hours).alias("max_delay_hours"),
+            (F.sum("landings") - F.count(F.lit(1))).alias("rerun_landings"),
+        )
+    )

@@ -152,3 +152,9 @@ def silver_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of the files dated in the default business-date range."""
     ensure_utc(spark)
     return silver.silver_scan(tables.silver_obs(spark, folder), SCAN_FIRST, SCAN_LAST)
+
+
+def landing_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business date, how long after the day ended its current documents landed."""
+    ensure_utc(spark)
+    return runs.landing_latency(bronze.bronze_current(tables.bronze_landings(spark, folder)))

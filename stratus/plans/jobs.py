@@ -116,7 +116,7 @@ def replace_units(spark: SparkSession, rows: DataFrame, silver_dir: str) -> None
     existing = read_partitions(spark, silver_dir, schema, "business_date", dates)
     kept = existing.join(rows.select(*UNIT).distinct(), UNIT, "left_anti")
     merged = time_ordered(kept.unionByName(rows.select(*kept.columns)))
-    replace_partitions(materialize(merged), silver_dir, "business_date")
+    replace_partitions(materialize(merged), silver_dir, "business_date", "location_id")
 
 
 def time_ordered(rows: DataFrame) -> DataFrame:
@@ -203,13 +203,16 @@ def refresh_daily_table(spark: SparkSession, folder: str, daily_dir: str, cutoff
         stored = serve.daily_summary(
             gold.gold_state(g.where(F.col("ingested_at") <= F.lit(cutoff))), catalog
         )
-        replace_partitions(stored.withColumn(BUCKET, bucket_of(F.col("date"), granularity)), daily_dir, BUCKET)
+        replace_partitions(
+            stored.withColumn(BUCKET, bucket_of(F.col("date"), granularity)), daily_dir, BUCKET, "location_id"
+        )
     touched = materialize(maintenance.touched_days(g, cutoff))
     buckets = touched.select(bucket_of(F.col("date"), granularity).alias(BUCKET)).distinct()
     schema = spark.read.parquet(daily_dir).schema
     stored_part = read_partitions(spark, daily_dir, schema, BUCKET, buckets).drop(BUCKET)
     refreshed = maintenance.refresh_daily(stored_part, g, catalog, touched)
     replace_partitions(
-        materialize(refreshed.withColumn(BUCKET, bucket_of(F.col("date"), granularity))), daily_dir, BUCKET
+        materialize(refreshed.withColumn(BUCKET, bucket_of(F.col("date"), granularity))), daily_dir, BUCKET,
+        "location_id",
     )
     return spark.read.parquet(daily_dir).drop(BUCKET)

@@ -54,11 +54,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite exactly the partitions of `path` present in `df` (dynamic overwrite)."""
+def replace_partitions(df: DataFrame, path: str, column: str, spread: str | None = None) -> None:
+    """Overwrite exactly the partitions of `path` present in `df` (dynamic overwrite).
+
+    With `spread` (a column varying within a bucket, such as the timestamp), rows are
+    range-partitioned on (bucket, spread): each bucket is written by the few tasks covering
+    its range, and a busy bucket is split across tasks instead of landing in one. Without
+    it, every task writes its own rows of each bucket it holds.
+    """
+    if spread:
+        df = df.repartitionByRange(column, spread)
     (
-        df.repartition(column)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.config import path_exists
 from stratus.functions.numeric import utc_date
 from stratus.operators import gold, serve
 from stratus.schema import GOLD_COLUMNS
@@ -27,9 +28,13 @@ def merge_into_state(spark: SparkSession, rows: DataFrame, state_dir: str, granu
     """Merges a batch of stored rows into the Gold state table; returns the touched buckets."""
     dated = rows.select(*GOLD_COLUMNS).withColumn(BUCKET, bucket_of(utc_date(F.col("timestamp")), granularity))
     touched = materialize(dated.select(BUCKET).distinct())
+    if not path_exists(spark, state_dir):
+        replace_partitions(gold.current_rows(dated), state_dir, BUCKET, "timestamp")
+        return touched
     existing = read_partitions(spark, state_dir, dated.schema, BUCKET, touched)
     merged = gold.current_rows(existing.unionByName(dated))
-    replace_partitions(materialize(merged), state_dir, BUCKET)
+    # The merged rows replace the partitions they were read from: cut the lineage first.
+    replace_partitions(materialize(merged), state_dir, BUCKET, "timestamp")
     return touched
 
 
@@ -53,7 +58,8 @@ def maintain(
         touched = merge_into_state(spark, rows, state_dir, granularity)
         current = gold.missing_as_null(read_partitions(spark, state_dir, state_schema, BUCKET, touched))
         out = relation(current.drop(BUCKET))
-        replace_partitions(materialize(out.withColumn(BUCKET, bucket_of(date_of(out), granularity))), out_dir, BUCKET)
+        dated = out.withColumn(BUCKET, bucket_of(date_of(out), granularity))
+        replace_partitions(dated, out_dir, BUCKET, "location_id")
 
     run_available(stream, batch, f"{root}/checkpoint", name)
     return out_dir

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.schema import RAW_VARIABLES
+from stratus.sources.store import materialize, read_partitions, replace_partitions
 
 # Request settings of the archive: attempts per unit, first backoff (doubling), pause after success.
 MAX_ATTEMPTS = 5
@@ -133,12 +134,19 @@ def fetch_units(
 
 def write_bronze(fetched: DataFrame, path: str) -> DataFrame:
     """Writes fetched documents (object key and body) as Parquet partitioned by business
-    date, replacing the dates written, and returns the written rows read back."""
-    docs = fetched.where(F.col("body").isNotNull()).select("bronze_key", "business_date", "body")
-    (
-        docs.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
-        .parquet(path)
+    date, replacing earlier documents of the same units only: other units of the touched
+    dates are kept. Returns the table read back."""
+    spark = fetched.sparkSession
+    docs = fetched.where(F.col("body").isNotNull()).select("bronze_key", "body", "business_date")
+    schema = T.StructType([
+        T.StructField("bronze_key", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("business_date", T.DateType()),
+    ])
+    dates = docs.select("business_date").distinct()
+    kept = read_partitions(spark, path, schema, "business_date", dates).join(
+        docs.select("bronze_key"), "bronze_key", "left_anti"
     )
-    return fetched.sparkSession.read.parquet(path)
+    merged = materialize(kept.unionByName(docs))
+    replace_partitions(merged, path, "business_date", "bronze_key")
+    return spark.read.parquet(path)

@@ -54,3 +54,16 @@ def test_fetched_documents_prepare_into_silver_rows(spark, small, scratch_dir):
     )
     prepared = payload.prepare_rows(bronze.current_documents(landings))
     assert prepared.count() == 2 * landings.select("object_key").distinct().count()
+
+
+def test_rewriting_a_unit_keeps_other_units_of_the_date(spark, small, scratch_dir):
+    catalog = tables.site_catalog(spark, small)
+    manifest = runs.unit_manifest(tables.collect_runs(spark, small), catalog)
+    fetch = dict(concurrency=2, pause=0.0, sleep=lambda s: None, clock=lambda: "2025-01-01T05:30:00")
+    path = f"{scratch_dir}/bronze"
+    archive.write_bronze(archive.fetch_units(manifest, catalog, FlakyArchive(), **fetch), path)
+    before = spark.read.parquet(path).count()
+    one = manifest.orderBy("bronze_key").limit(1)
+    archive.write_bronze(archive.fetch_units(one, catalog, FlakyArchive(), **fetch), path)
+    assert spark.read.parquet(path).count() == before
+    assert spark.read.parquet(path).select("bronze_key").distinct().count() == before

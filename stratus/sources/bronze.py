@@ -96,3 +96,29 @@ def bronze_units(landings: DataFrame) -> DataFrame:
         key_location(F.col("object_key")).alias("location_id"),
         key_date(F.col("object_key")).alias("business_date"),
     ).distinct()
+
+
+# Object key of a document file: the last four path parts of <prefix>/location=<id>/<yyyy>/<yyyymmdd>.json
+_FILE_KEY = r"([^/]+/location=[^/]+/[0-9]{4}/[0-9]{8}\.json)$"
+
+
+def read_document_files(spark, root: str) -> DataFrame:
+    """Bronze documents stored one JSON file per unit under `root`, in the
+    <prefix>/location=<id>/<yyyy>/<yyyymmdd>.json layout, as landing rows.
+
+    Files are listed recursively, so the location=<id> folders are not taken for partition
+    columns (which would clash with the document's own `location` field). The landing time
+    is the file's modification time; the landing id is a hash of path and time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+    )
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("landing_id"),
+        F.regexp_extract("path", _FILE_KEY, 1).alias("object_key"),
+        F.col("modificationTime").alias("landed_at"),
+        F.decode("content", "UTF-8").alias("body"),
+    )

@@ -15,9 +15,6 @@ from stratus.operators import gold as gold_ops
 from stratus.operators import serve
 from stratus.schema import CATALOG_COLUMNS
 
-UPDATE_REASONS = ["null_name", "null_coordinates", "null_timezone", "latitude_range", "longitude_range"]
-
-
 def keyed_upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Insert-or-update by key without deletes: every incoming row, plus stored rows whose
     key is not incoming. Incoming values win for keys in both."""

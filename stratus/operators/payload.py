@@ -15,9 +15,6 @@ from stratus.functions.units import observation_columns
 from stratus.schema import NULL_RATIO_LIMIT, OBSERVATION_COLUMNS, RANGE_CHECKS, RAW_VARIABLES
 from stratus.sources.bronze import hourly, parse_documents
 
-REJECT_REASONS = ["unparseable", "empty", "no_time", "unequal_lengths", "temperature_nulls"]
-
-
 def document_checks(docs: DataFrame) -> DataFrame:
     """Parses current documents and adds the structural reject reason (null when sound).
 

@@ -46,6 +46,20 @@ EXTREME_COLUMNS = [
     "is_heat_extreme", "is_cold_extreme", "is_heavy_rain", "is_strong_wind", "is_violent_gust",
 ]
 
+# Stored columns each family of relations reads. The Gold-state reduction runs on these
+# only, so its shuffle and its tie-break among rows loaded at the same instant involve just
+# the measures the relation uses (in stored order).
+DAILY_INPUT = [
+    "location_id", "timestamp", "temperature_c", "temperature_f", "humidity_pct", "precipitation_mm",
+    "rain_mm", "snowfall_cm", "wind_speed_kmh", "wind_gusts_kmh", "pressure_hpa", "cloud_cover_pct",
+    "ingested_at",
+]
+EXTREME_INPUT = [
+    "location_id", "timestamp", "temperature_c", "precipitation_mm", "wind_speed_kmh", "wind_gusts_kmh",
+    "pressure_hpa", "ingested_at",
+]
+STATS_INPUT = ["location_id", "timestamp", "temperature_c", "precipitation_mm", "wind_gusts_kmh", "ingested_at"]
+
 EXTREME_FLAGS = ["is_heat_extreme", "is_cold_extreme", "is_heavy_rain", "is_strong_wind", "is_violent_gust"]
 
 

@@ -197,7 +197,7 @@ def refresh_daily_table(spark: SparkSession, folder: str, daily_dir: str, cutoff
     """Stores the daily summary as of `cutoff` if not stored yet, then rewrites only the
     touched location-days' date buckets with rows loaded later. Returns the table."""
     ensure_utc(spark)
-    g = tables.gold_obs(spark, folder)
+    g = tables.gold_obs(spark, folder).select(*serve.DAILY_INPUT)
     catalog = tables.site_catalog(spark, folder)
     if not path_exists(spark, daily_dir):
         stored = serve.daily_summary(

@@ -19,6 +19,11 @@ CUTOFF = dt.datetime(2023, 7, 1)
 LOAD_TIME = dt.datetime(2025, 6, 1)
 
 
+def _daily_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored columns the daily summary reads."""
+    return tables.gold_obs(spark, folder).select(*serve.DAILY_INPUT)
+
+
 def location_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The location catalog after merging the accepted incoming records."""
     return maintenance.location_upsert(tables.site_catalog(spark, folder), tables.site_updates(spark, folder))
@@ -41,21 +46,19 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
 def heatwave_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Heatwave table kept by insert-or-update, with stale periods surviving."""
     ensure_utc(spark)
-    return maintenance.heatwave_upsert(tables.gold_obs(spark, folder), tables.site_catalog(spark, folder), CUTOFF)
+    return maintenance.heatwave_upsert(_daily_input(spark, folder), tables.site_catalog(spark, folder), CUTOFF)
 
 
 def heavy_rain_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-rain table kept by insert-or-update, with stale events surviving."""
     ensure_utc(spark)
-    return maintenance.heavy_rain_upsert(tables.gold_obs(spark, folder), tables.site_catalog(spark, folder), CUTOFF)
+    return maintenance.heavy_rain_upsert(_daily_input(spark, folder), tables.site_catalog(spark, folder), CUTOFF)
 
 
 def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary stored at the cutoff, refreshed for location-days loaded later."""
     ensure_utc(spark)
-    return maintenance.daily_summary_incremental(
-        tables.gold_obs(spark, folder), tables.site_catalog(spark, folder), CUTOFF
-    )
+    return maintenance.daily_summary_incremental(_daily_input(spark, folder), tables.site_catalog(spark, folder), CUTOFF)
 
 
 def silver_gold_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +71,7 @@ def silver_gold_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def serve_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the six serve relations into a fresh folder of the work root; row counts."""
     ensure_utc(spark)
-    state = gold.gold_state(tables.gold_obs(spark, folder))
+    state = gold.gold_state(_daily_input(spark, folder))
     return refresh_serve_layer(spark, state, tables.site_catalog(spark, folder), new_work_dir(spark, "serve"))
 
 
@@ -83,7 +86,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     catalog = tables.site_catalog(spark, folder)
     silver = tables.silver_obs(spark, folder)
     eligible = publish.judged_files(silver, catalog).where(F.col("reason").isNull()).select("file_key")
-    state = gold.gold_state(tables.gold_obs(spark, folder))
+    state = gold.gold_state(_daily_input(spark, folder))
     daily = serve.daily_summary(state, catalog)
     relations = {
         "daily_summary": daily,

@@ -5,7 +5,7 @@ WITH ranked AS (
     ORDER BY ingested_at DESC,
       CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END DESC NULLS LAST,
       coalesce(isnan(temperature_c), false) DESC,
-      temperature_f DESC NULLS LAST, humidity_pct DESC NULLS LAST, precipitation_mm DESC NULLS LAST, precipitation_in DESC NULLS LAST, rain_mm DESC NULLS LAST, rain_in DESC NULLS LAST, snowfall_cm DESC NULLS LAST, snowfall_in DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST, wind_speed_mph DESC NULLS LAST, wind_speed_ms DESC NULLS LAST, wind_direction_deg DESC NULLS LAST, wind_gusts_kmh DESC NULLS LAST, wind_gusts_mph DESC NULLS LAST, pressure_hpa DESC NULLS LAST, pressure_inhg DESC NULLS LAST, cloud_cover_pct DESC NULLS LAST, weather_code DESC NULLS LAST, et0_mm DESC NULLS LAST, et0_in DESC NULLS LAST) AS rn
+      temperature_f DESC NULLS LAST, humidity_pct DESC NULLS LAST, precipitation_mm DESC NULLS LAST, rain_mm DESC NULLS LAST, snowfall_cm DESC NULLS LAST, wind_speed_kmh DESC NULLS LAST, wind_gusts_kmh DESC NULLS LAST, pressure_hpa DESC NULLS LAST, cloud_cover_pct DESC NULLS LAST) AS rn
   FROM gold_obs
 ),
 state AS (

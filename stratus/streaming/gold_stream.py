@@ -26,7 +26,8 @@ from stratus.streaming.common import file_stream, run_available
 
 def merge_into_state(spark: SparkSession, rows: DataFrame, state_dir: str, granularity: str) -> DataFrame:
     """Merges a batch of stored rows into the Gold state table; returns the touched buckets."""
-    dated = rows.select(*GOLD_COLUMNS).withColumn(BUCKET, bucket_of(utc_date(F.col("timestamp")), granularity))
+    kept = [c for c in GOLD_COLUMNS if c in rows.columns]
+    dated = rows.select(*kept).withColumn(BUCKET, bucket_of(utc_date(F.col("timestamp")), granularity))
     touched = materialize(dated.select(BUCKET).distinct())
     if not path_exists(spark, state_dir):
         replace_partitions(gold.current_rows(dated), state_dir, BUCKET, "timestamp")
@@ -68,8 +69,9 @@ def maintain(
 def daily_summary_stream(
     spark: SparkSession, source: str, catalog: DataFrame, root: str, files_per_batch=None, granularity="day"
 ) -> DataFrame:
-    """Daily summary kept current from a stream of stored-observation files."""
-    stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch)
+    """Daily summary kept current from a stream of stored-observation files; the state keeps
+    only the columns the summary reads."""
+    stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch).select(*serve.DAILY_INPUT)
     out = maintain(
         spark, stream, root, lambda current: serve.daily_summary(current, catalog),
         lambda df: df["date"], f"daily_summary_stream_{abs(hash(root))}", granularity,
@@ -80,8 +82,9 @@ def daily_summary_stream(
 def extreme_events_stream(
     spark: SparkSession, source: str, catalog: DataFrame, root: str, files_per_batch=None, granularity="day"
 ) -> DataFrame:
-    """Extreme events kept current (raised and withdrawn) from a stream of stored-observation files."""
-    stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch)
+    """Extreme events kept current (raised and withdrawn) from a stream of stored-observation
+    files; the state keeps only the columns the events read."""
+    stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch).select(*serve.EXTREME_INPUT)
     out = maintain(
         spark, stream, root, lambda current: serve.extreme_events(current, catalog),
         lambda df: utc_date(df["timestamp"]), f"extreme_events_stream_{abs(hash(root))}", granularity,

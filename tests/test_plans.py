@@ -51,3 +51,10 @@ def test_no_python_evaluation(spark, small, fn):
     text = plan_text(fn(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, small):
+    for df in (quality.timestamp_coverage(spark, small), serve.gold_current(spark, small)):
+        text = plan_text(df)
+        assert "WindowGroupLimit" in text
+        assert text.index("Exchange") < text.rindex("WindowGroupLimit")

@@ -77,7 +77,8 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.current_documents(tables.bronze_landings(spark, folder))
 
 
-def _pending_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pending_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Current Bronze documents (with bodies) of units without Silver output."""
     ensure_utc(spark)
     landings = tables.bronze_landings(spark, folder)
     units = silver.silver_units(tables.silver_obs(spark, folder))
@@ -135,12 +136,12 @@ def bronze_extra_variables(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of the pending units' current documents that pass validation."""
-    return payload.prepare_rows(_pending_documents(spark, folder))
+    return payload.prepare_rows(pending_documents(spark, folder))
 
 
 def prepare_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Current documents of pending units that preparation rejects, with the reason."""
-    return payload.rejects(_pending_documents(spark, folder))
+    return payload.rejects(pending_documents(spark, folder))
 
 
 def prepare_silver_force(spark: SparkSession, folder: str) -> DataFrame:

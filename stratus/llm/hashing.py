@@ -112,6 +112,17 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return slice_hashes(prefix_sums(data), starts, ends)
 
 
+def hashed_words(column: pa.Array | pa.ChunkedArray, in_word: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(word hashes, offsets per text) of all words of a text column."""
+    words, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, data, offsets in slabs(column):
+        data = translated(data, LOWER_CASE) if fold_case else data  # first, as a table may exclude A to Z
+        starts, ends, at = word_bounds(data, offsets, in_word)
+        words.append(word_hashes(data, starts, ends))
+        counts.append(np.diff(at))
+    return np.concatenate(words), np.cumsum(np.concatenate(counts))
+
+
 def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(first word, hash) of every run of `width` consecutive words inside one text."""
     n = np.diff(offsets)

@@ -38,14 +38,8 @@ class _Block:
 
     def __init__(self, table: pa.Table, window: int) -> None:
         self.table = table.take(pa.array(np.argsort(table["row_key"].to_numpy())))
-        words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for _, data, offsets in hashing.slabs(self.table["text"]):
-            starts, ends, at = hashing.word_bounds(data, offsets, _SPACES)
-            words.append(hashing.word_hashes(data, starts, ends))
-            counts.append(np.diff(at))
-        self.words = np.concatenate(words)
-        self.counts = np.concatenate(counts)
-        self.offsets = np.concatenate([[0], np.cumsum(self.counts)])
+        self.words, self.offsets = hashing.hashed_words(self.table["text"], _SPACES)
+        self.counts = np.diff(self.offsets)
         self.window = window
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, passages
+from stratus.llm import bpe, contamination, passages
 from stratus.sources.tables import read_table
 
 
@@ -27,3 +27,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words inside benchmark windows, and the items that have an occurring window."""
+    found = contamination.find_benchmark_passages(
+        read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

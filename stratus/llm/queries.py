@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, contamination, passages
+from stratus.llm.near_copies import group_near_copies
 from stratus.sources.tables import read_table
 
 
@@ -42,3 +43,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: shingles, the component of near copies, and whether it is the one to keep."""
+    groups = group_near_copies(read_table(spark, folder, "documents"))
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, contamination, passages
+from stratus.llm import bpe, contamination, passages, quality_rules
 from stratus.llm.near_copies import group_near_copies
 from stratus.sources.tables import read_table
 
@@ -51,3 +51,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: rule measures, whether a basic rule fails, and the verdict."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    trusted = quality_rules.trusted_texts(docs, read_table(spark, folder, "labels"))
+    return quality_rules.apply_quality_rules(docs, quality_rules.log_ratios(trusted, docs)).drop("text")

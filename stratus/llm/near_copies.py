@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.llm.columns import pick
+from stratus.llm.columns import pack, pick, unpack
 from stratus.llm.components import connect
 
 SHINGLE_WORDS = 5
@@ -115,13 +115,14 @@ def group_near_copies(
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
-    """(doc_id, row_key, n_shingles, component_id): one row per document.
+    """(doc_id, row_key, n_shingles, component_id, group_key): one row per document.
 
     Two documents are linked if their sets of `width`-word shingles overlap in at least `percent`
     of their union, A to Z lowered. `component_id` is the smallest id reachable over links. A
     text without words has no shingles and is linked with nothing. A repeated row is a copy of
     itself. A component whose documents all lack an id has a null `component_id`. `row_key`
-    hashes the id and the text, to join rows back.
+    hashes the id and the text, to join rows back; `group_key` names the component and is null
+    for a text without words.
     """
     texts = pick(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -156,20 +157,33 @@ def group_near_copies(
             break
         links = links.unionByName(more)
         roots = connect(links)
-    least = (
-        classes.select("node", "least_id")
-        .join(roots, "node")
-        .groupBy("root")
-        .agg(F.min("least_id").alias("component_id"))
-    )
-    component = roots.join(least, "root").select("node", "component_id")
-    found = classes.select("node", "least_id").join(component, "node", "left")
-    found = found.select("node", F.coalesce("component_id", "least_id").alias("component_id"))
+    placed = classes.select("node", "least_id").join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
+    least = placed.groupBy("group_key").agg(F.min("least_id").alias("component_id"))
+    found = placed.select("node", "group_key").join(least, "group_key")
     return signed.join(found, "node", "left").select(
-        "doc_id", "row_key", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "row_key",
+        "n_shingles",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "group_key",
     )
 
 
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` without near copies: of each group the row with the smallest id stays.
+
+    Rows without an id come last, equal rows are one, and texts without words all stay.
+    """
+    groups = group_near_copies(docs, doc_id, text)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).row_key
+    chosen = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(first.alias("row_key")).select("row_key")
+    alone = groups.where("group_key IS NULL").select("row_key").distinct()
+    packed = pack(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    wordless = packed.join(alone, "row_key", "left_semi")
+    kept = packed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).unionByName(wordless)
+    return unpack(kept, docs, doc_id=doc_id, text=text)
+
+
 def _with_hubs(buckets: DataFrame) -> DataFrame:
     """Each bucket member paired with the bucket's hub, every pair once as (a, b) with a < b."""
     hubs = buckets.groupBy("band").agg(F.max(F.struct("popularity", "node")).node.alias("hub"))

@@ -12,6 +12,8 @@ if a window's 64-bit hash collides inside text that also has a repeated anchor.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ WINDOW_WORDS = 35
 COVERS = {21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (0, 1), 1: (0,)}
 
 _ANCHORS, _WINDOWS = 1, 2
+_WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _SPACES = hashing.word_table(hashing.SPACE_BYTES)
 
 
@@ -67,11 +70,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     """Each row of `docs` without the words covered by a repeated window of `window` words.
 
     A window is repeated if the same words start anywhere else, in the same text or another;
-    both places lose them. Windows are judged on the input texts. Returns the input columns,
-    with the kept words joined by one space as the text, and `n_words`, `n_removed` and
-    `removed_spans` (word positions [start, end)). Words are runs of anything but ASCII white
-    space. A null text has no words and stays null. Repeated rows are repeated texts.
-    An input column named like one of the three added columns is dropped.
+    both places lose them. Windows are judged on the input texts. Returns the input columns
+    with the words cut from the text, each with the white space after it, and `n_words`,
+    `n_removed` and `removed_spans` (word positions [start, end)). Other texts stay as they are.
+    Words are runs of anything but ASCII white space. A null text has no words and stays null.
+    Repeated rows are repeated texts. Input columns named like the results are replaced.
     """
     packed = pack(docs, text=text)
     n = blocks.count_blocks(packed)
@@ -114,20 +117,15 @@ def _without(block: _Block, repeated_starts: np.ndarray) -> pa.Table:
     turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
     total = np.concatenate([[0], np.cumsum(gone)])
     removed = total[block.offsets[1:]] - total[block.offsets[:-1]]
-    texts, spans = [], []
-    for text, a, b, cut in zip(block.table["text"].to_pylist(), block.offsets[:-1], block.offsets[1:], removed, strict=True):
-        runs = []
-        if text is not None:
-            words = text.encode().split()
-            if cut:
-                inner = turns[np.searchsorted(turns, a, "right") : np.searchsorted(turns, b)] - a
-                marks = [*[0] * bool(gone[a]), *inner.tolist(), *[b - a] * bool(gone[b - 1])]
-                runs = [{"start": s, "end": e} for s, e in zip(marks[::2], marks[1::2], strict=True)]
-                kept = [0, *marks, len(words)]
-                words = [w for s, e in zip(kept[::2], kept[1::2], strict=True) for w in words[s:e]]
-            text = b" ".join(words).decode()
-        texts.append(text)
-        spans.append(runs)
+    texts, spans = block.table["text"].to_pylist(), [[] for _ in removed]
+    for k in np.flatnonzero(removed).tolist():
+        a, b = block.offsets[k], block.offsets[k + 1]
+        inner = turns[np.searchsorted(turns, a, "right") : np.searchsorted(turns, b)] - a
+        marks = [*[0] * bool(gone[a]), *inner.tolist(), *[int(b - a)] * bool(gone[b - 1])]
+        spans[k] = [{"start": s, "end": e} for s, e in zip(marks[::2], marks[1::2], strict=True)]
+        words = _WITH_SPACE.findall(texts[k].encode())
+        kept = [0, *marks, len(words)]
+        texts[k] = b"".join(w for s, e in zip(kept[::2], kept[1::2], strict=True) for w in words[s:e]).rstrip().decode()
     return pa.table(
         [
             pa.array(texts, pa.string()),

@@ -13,8 +13,9 @@ from stratus.sources.tables import read_table
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words, words removed as part of repeated 35-word windows, digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.array_join(quality_rules.words(F.col("text")), " ")
     return passages.remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from stratus.llm import hashing
 from stratus.llm.components import connect
-from stratus.llm.near_copies import group_near_copies, sketches
+from stratus.llm.near_copies import group_near_copies, keep_one_of_each, sketches
 
 
 def shingles(text: str | None) -> set:
@@ -61,6 +61,7 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     out = sorted(((r.doc_id, r.component_id) for r in group_near_copies(docs).collect()), key=str)
     assert out == [(5, 5), (5, 5), (6, 6), (None, 5), (None, None)]
     assert group_near_copies(docs.limit(0)).count() == 0
+    assert sorted(map(tuple, keep_one_of_each(docs).collect()), key=str) == [(5, "a b"), (6, None), (None, "c")]
 
 
 def test_sketches_fill_and_estimate_overlap():

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, contamination, passages, quality_rules
+from stratus.llm import bpe, contamination, passages, quality_rules, sharding, subword_classifier, toxicity
 from stratus.llm.near_copies import group_near_copies
+from stratus.llm.training import held_out
 from stratus.sources.tables import read_table
 
 
@@ -59,3 +60,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     trusted = quality_rules.trusted_texts(docs, read_table(spark, folder, "labels"))
     return quality_rules.apply_quality_rules(docs, quality_rules.log_ratios(trusted, docs)).drop("text")
+
+
+def _scores(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is of good quality, by a model of hashed n-gram vectors."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = subword_classifier.train(docs, read_table(spark, folder, "labels"))
+    return _scores(subword_classifier.score(docs, model), 0.5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is toxic, by a recurrent network over all word windows."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    network = toxicity.train(docs, read_table(spark, folder, "labels"))
+    return _scores(toxicity.score(docs, network), 0.7)
+
+
+def shard_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: shard and slot under a keyed permutation that gives all shards equal rows."""
+    dealt = sharding.deal_into_shards(read_table(spark, folder, "documents"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -26,8 +26,8 @@ from stratus.llm.columns import pack, unpack
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # White space next to a blank: such a text is split by the pattern as a whole.
 _RUNS = re.compile(r"\s | \s|\0")
-MEMO_WORDS = 400_000
-ROWS_AT_ONCE = 512
+MEMO_WORDS = 200_000
+ROWS_AT_ONCE = 256
 NEVER = np.int64(1) << 40
 
 
@@ -38,20 +38,27 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def read_tokens(model: dict) -> list[bytes]:
+    """The bytes of every token by id."""
+    to_byte = _printable_bytes()
+    ids, special = model["model"]["vocab"], model["added_tokens"]
+    tokens = [b""] * (max([*ids.values(), *(t["id"] for t in special)]) + 1)
+    for token, i in ids.items():
+        tokens[i] = bytes(to_byte[c] for c in token)
+    for token in special:
+        tokens[token["id"]] = token["content"].encode()
+    return tokens
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a byte-level BPE file."""
 
     def __init__(self, text: str) -> None:
         model = json.loads(text)
-        to_byte = _printable_bytes()
         ids = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.tokens = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, i in ids.items():
-            self.tokens[i] = bytes(to_byte[c] for c in token)
+        self.tokens = read_tokens(model)
         self.ids = {self.tokens[i]: i for i in ids.values()}
-        for token, i in self.special.items():
-            self.tokens[i] = token.encode()
         n = len(self.tokens)
         self.left, self.right = np.arange(n), np.arange(n)
         self.rank = np.full(n, -1, np.int64)  # when a token is made; single bytes are there from the start
@@ -264,7 +271,7 @@ def decode(tokens: DataFrame, vocabulary: Broadcast, ids: str = "ids") -> DataFr
     """`tokens` with the column `decoded`: the text of the ids; bytes that are no UTF-8 become U+FFFD."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _vocabulary(vocabulary.value).tokens.__getitem__
+        token = read_tokens(json.loads(vocabulary.value)).__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)

@@ -4,9 +4,12 @@ Texts with equal shingle sets form one class and count once from there on. Every
 sketch whose coordinates agree between two sets about as often as the sets overlap; equal runs
 of coordinates (bands) bring candidates together. Instead of all pairs of a bucket, each member
 is compared with the bucket's hub, the member that shares the most buckets with others. Hubs of
-a large group of near copies are close to all of them, so one round joins nearly everything.
-Further rounds compare only members of a bucket that are still in different components, until
-none is left, so no link that a bucket holds is lost.
+a large group of near copies are close to all of them, so this joins nearly everything. Then
+only members of a bucket that are still in different components are compared, each such pair
+once, so no link that a bucket holds is lost.
+
+Sets are compared in tiles: a tile holds the pairs between two hash classes of texts, and each
+set is sent to a tile once, however many pairs it has there.
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ from stratus.llm.components import connect
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS, BAND_ROWS = 32, 5  # a pair at 85 % shares no band with a probability below 1e-8
-HUB_ROUNDS = 3
+LEAST_SHARED_BANDS = 3  # of a pair at 85 %, missed with a probability of 2e-6
+TILE_BYTES = 32 << 20
+BROADCAST_ROWS = 1 << 20  # of a key and a hash, 24 bytes each
 
 _SPACES = hashing.word_table(hashing.SPACE_BYTES)
 _SLAB_BYTES = 4 << 20
@@ -134,29 +139,22 @@ def group_near_copies(
         .groupBy("node")
         .agg(F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
     )
-    members = classes.select("node", "row_key", F.explode("bands").alias("band"))
+    members = classes.select("node", F.explode("bands").alias("band"))
     shared = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
-    popular = shared.groupBy("node").agg(F.sum("n").alias("popularity"), F.first("row_key").alias("row_key"))
+    popular = shared.groupBy("node").agg(F.sum("n").alias("popularity"))
+    chosen = classes.join(popular, "node", "left_semi").select("node", "row_key")
     sets = (
-        texts.join(popular.select("node", "row_key"), "row_key")
+        texts.join(_small(chosen), "row_key")
         .select("node", "text")
         .mapInArrow(_sets(width), "node binary, shingles array<long>")
         .dropDuplicates(["node"])
         .checkpoint()
     )
-    buckets = shared.select("band", "node").join(popular.select("node", "popularity"), "node")
-    links = _linked(_with_hubs(buckets), sets, percent).checkpoint()
-    roots = connect(links)
-    for turn in range(1, HUB_ROUNDS + 1):
-        split = _split_buckets(buckets, roots)
-        pairs = (_with_hubs(split) if turn < HUB_ROUNDS else _across(split)).join(links, ["a", "b"], "left_anti")
-        more = _linked(pairs, sets, percent).checkpoint()
-        if more.isEmpty():
-            if turn < HUB_ROUNDS:
-                continue
-            break
-        links = links.unionByName(more)
-        roots = connect(links)
+    buckets = shared.select("band", "node").join(popular, "node")
+    compare = _comparison(sets, percent)
+    links = compare(_with_hubs(buckets)).checkpoint()
+    across = _across(buckets, connect(links), classes.select("node", "bands"))
+    roots = connect(links.unionByName(compare(across)).checkpoint())
     placed = classes.select("node", "least_id").join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
     least = placed.groupBy("group_key").agg(F.min("least_id").alias("component_id"))
     found = placed.select("node", "group_key").join(least, "group_key")
@@ -175,15 +173,22 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows without an id come last, equal rows are one, and texts without words all stay.
     """
     groups = group_near_copies(docs, doc_id, text)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).row_key
-    chosen = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(first.alias("row_key")).select("row_key")
-    alone = groups.where("group_key IS NULL").select("row_key").distinct()
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).row_key
+    chosen = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(best.alias("row_key"))
+    copies = groups.groupBy("row_key").agg(F.count("*").alias("n"), F.first("group_key").isNull().alias("wordless"))
+    wanted = copies.join(chosen.select("row_key", F.lit(True).alias("best")), "row_key", "left").where("wordless OR best")
+    wanted = wanted.select("row_key", (~F.col("wordless") & (F.col("n") > 1)).alias("repeated")).checkpoint()
     packed = pack(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    wordless = packed.join(alone, "row_key", "left_semi")
-    kept = packed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).unionByName(wordless)
+    found = packed.join(_small(wanted), "row_key")
+    kept = found.where("NOT repeated").unionByName(found.where("repeated").dropDuplicates(["row_key"]))
     return unpack(kept, docs, doc_id=doc_id, text=text)
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """Broadcast a table of keys if it has few rows; else Spark joins it by a shuffle."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
 def _with_hubs(buckets: DataFrame) -> DataFrame:
     """Each bucket member paired with the bucket's hub, every pair once as (a, b) with a < b."""
     hubs = buckets.groupBy("band").agg(F.max(F.struct("popularity", "node")).node.alias("hub"))
@@ -191,25 +196,53 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _split_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets that hold several components, with each member's component."""
-    placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    torn = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return placed.join(torn.select("band"), "band")
-
-
-def _across(split: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose members are in different components."""
-    left = split.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    right = split.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return left.join(right, "band").where("a < b AND root_a <> root_b").select("a", "b").distinct()
-
+def _across(buckets: DataFrame, roots: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs of a bucket whose members are in different components.
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
+    Each pair comes from the first of its common buckets only.
+    """
+    placed = buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    torn = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    split = placed.join(torn.select("band"), "band").join(bands, "node")
+    left, right = (split.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "bands")]) for side in "ab")
+    common = F.array_intersect("bands_a", "bands_b")
+    pairs = left.join(
+        right.withColumnRenamed("band", "band_b"),
+        (F.col("band") == F.col("band_b"))
+        & (F.col("node_a") < F.col("node_b"))
+        & (F.col("root_a") != F.col("root_b"))
+        & (F.size(common) >= LEAST_SHARED_BANDS)
+        & (F.get(common, F.lit(0)) == F.col("band")),
     )
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _comparison(sets: DataFrame, percent: int):
+    """A function that keeps the pairs whose full sets are similar enough."""
+    total = sets.select(F.sum(8 * F.size("shingles"))).first()[0] or 0
+    side = max(1, -(-total // TILE_BYTES))
+
+    def judge(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        place = {node: k for k, node in enumerate(members["node"].to_pylist())}
+        lists = members["shingles"].combine_chunks()
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        found = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            i, j = place[a], place[b]
+            x, y = values[ends[i] : ends[i + 1]], values[ends[j] : ends[j + 1]]
+            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                found.append(False)
+                continue
+            both = np.sort(np.concatenate([x, y]))
+            common = int((both[1:] == both[:-1]).sum())
+            found.append(100 * common >= percent * (len(both) - common))
+        return pairs.filter(pa.array(found, pa.bool_())).select(["a", "b"])
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        hashed = lambda name: F.pmod(F.xxhash64(name), F.lit(side))
+        tiled = pairs.withColumn("tile", hashed("a") * side + hashed("b"))
+        needed = tiled.select(F.col("tile").alias("place"), F.explode(F.array("a", "b")).alias("node"))
+        needed = needed.distinct().join(sets, "node")
+        return tiled.groupBy("tile").cogroup(needed.groupBy("place")).applyInArrow(judge, "a binary, b binary")
+
+    return compare

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,15 +71,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local file-system calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    if path.startswith("file:") or path.startswith("/"):
-        return os.path.exists(local_path(path))
+    """Whether a path exists, through the Hadoop file system of the session.
+
+    A path without a scheme is looked up where Spark would read it, in the default file system.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,7 @@ TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][XXX]"
 
 # Object keys: <prefix>/location=<id>/<yyyy>/<yyyymmdd>.<ext>
 _KEY_LOCATION = r"location=([^/]+)/"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _KEY_DATE = r"/([0-9]{8})\.[A-Za-z]+$"
 
 
@@ -19,8 +20,11 @@ def parse_utc_time(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """JSON number or numeric text as double; anything else is null."""
-    return text.try_cast("double")
+    """JSON number or numeric text as double; anything else is null.
+
+    A plain cast also reads "NaN", "Infinity" and suffixes such as "1.5f", which are no numbers here.
+    """
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def key_location(key: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.config import ensure_utc
 from stratus.operators import payload, runs
-from stratus.sources import bronze, silver, tables
+from stratus.sources import archive, bronze, silver, tables
 from stratus.sources.bronze import parse_documents
 
 # Default business-date range of the Silver scan: the whole observation period.
@@ -159,3 +159,11 @@ def landing_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per business date, how long after the day ended its current documents landed."""
     ensure_utc(spark)
     return runs.landing_latency(bronze.bronze_current(tables.bronze_landings(spark, folder)))
+
+
+def collect_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze document of every expected unit, replayed from the archive's recorded replies."""
+    ensure_utc(spark)
+    catalog = tables.site_catalog(spark, folder)
+    manifest = runs.unit_manifest(tables.collect_runs(spark, folder), catalog)
+    return archive.collect_replies(manifest, catalog, tables.read_table(spark, folder, "archive_replies"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.config import ensure_utc, path_exists
+from stratus.config import ensure_utc, new_work_dir, path_exists
 from stratus.functions.numeric import utc_date
 from stratus.operators import gold, maintenance, payload, quality, runs, serve
 from stratus.plans.refresh import refresh_serve_layer
@@ -31,7 +31,7 @@ from stratus.sources.store import (
     read_partitions,
     replace_partitions,
 )
-from stratus.streaming.publish_stream import initialise_gold, load_files
+from stratus.streaming.publish_stream import initialise_gold, load_files, read_gold
 
 log = logging.getLogger("stratus.jobs")
 
@@ -43,12 +43,18 @@ class GateError(RuntimeError):
 
 
 def require_present(missing: DataFrame, layer: str, show: int = 50) -> None:
-    """Fails listing (up to `show` of) the expected units missing from `layer`."""
-    rows = missing.where(F.col("layer") == layer).orderBy("business_date", "location_id").take(show + 1)
+    """Fails if expected units are missing from `layer`.
+
+    The full list is written to a table in the work folder, whose path the error names; the
+    message itself shows the first `show` units.
+    """
+    absent = materialize(missing.where(F.col("layer") == layer))
+    rows = absent.orderBy("business_date", "location_id").take(show)
     if rows:
-        listed = ", ".join(f"{r.location_id}@{r.business_date}" for r in rows[:show])
-        more = " ..." if len(rows) > show else ""
-        raise GateError(f"{layer} is missing expected units: {listed}{more}")
+        path = new_work_dir(missing.sparkSession, f"missing-{layer}")
+        absent.write.parquet(path)
+        listed = ", ".join(f"{r.location_id}@{r.business_date}" for r in rows)
+        raise GateError(f"{layer} is missing expected units: {absent.count()} in all, listed in {path}; first {listed}")
 
 
 def silver_table_units(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -121,8 +127,9 @@ def replace_units(spark: SparkSession, rows: DataFrame, silver_dir: str) -> None
 
 def time_ordered(rows: DataFrame) -> DataFrame:
     """Silver rows ordered by unit and time within each file (missing times last), so file
-    statistics on timestamp let readers skip row groups."""
-    return rows.sortWithinPartitions("business_date", "location_id", F.col("timestamp").asc_nulls_last())
+    statistics on timestamp let readers skip row groups. Rows of a date are brought together
+    first, so a date gets few files instead of one from every task."""
+    return rows.repartitionByRange("business_date", "location_id").sortWithinPartitions("business_date", "location_id", F.col("timestamp").asc_nulls_last())
 
 
 @dataclass
@@ -158,14 +165,16 @@ def publish_into(
         manifest = runs.unit_manifest(tables.collect_runs(spark, folder), catalog)
         require_present(runs.missing_units(manifest, tables.bronze_landings(spark, folder), silver_rows), "silver")
     loaded = silver_rows.select("location_id").distinct()
+    # The folder's catalog seeds the table; later runs update it and keep its other locations.
+    known = spark.read.parquet(catalog_dir) if path_exists(spark, catalog_dir) else catalog
     merged_catalog = maintenance.keyed_upsert(
-        catalog, catalog.join(loaded, "location_id", "left_semi"), ["location_id"]
+        known, catalog.join(loaded, "location_id", "left_semi"), ["location_id"]
     )
     materialize(merged_catalog).write.mode("overwrite").parquet(catalog_dir)
     if not path_exists(spark, gold_dir):
         initialise_gold(gold.gold_state(tables.gold_obs(spark, folder), "stored"), gold_dir, granularity)
     files = load_files(spark, silver_rows, catalog, gold_dir, load_time, granularity)
-    current = spark.read.parquet(gold_dir).drop(BUCKET)
+    current = read_gold(spark, gold_dir)
     counts = refresh_serve_layer(spark, gold.missing_as_null(current), catalog, serve_dir)
     health = quality.quality_metrics(gold.missing_as_null(current), as_of)
     try:

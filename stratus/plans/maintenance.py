@@ -15,8 +15,8 @@ from stratus.sources import tables
 
 # Default parameters: the load-time cutoff separating the stored state from later loads,
 # and the load time stamped on published rows.
-CUTOFF = dt.datetime(2023, 7, 1)
-LOAD_TIME = dt.datetime(2025, 6, 1)
+CUTOFF = dt.datetime(2023, 7, 1, tzinfo=dt.UTC)
+LOAD_TIME = dt.datetime(2025, 6, 1, tzinfo=dt.UTC)
 
 
 def _daily_input(spark: SparkSession, folder: str) -> DataFrame:

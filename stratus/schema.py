@@ -128,3 +128,5 @@ SILVER_SCHEMA = T.StructType(
         for m in MEASURES
     ]
 )
+
+GOLD_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("ingested_at", T.TimestampType())])

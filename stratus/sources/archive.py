@@ -95,8 +95,10 @@ def fetch_units(
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Fetches every unit of `manifest` (run_id, location_id, business_date, bronze_key) and
-    returns one row per unit with its document body or error."""
-    units = manifest.join(
+    returns one row per unit with its document body or error. A unit that several runs expect
+    is fetched once, for the first of them."""
+    wanted = manifest.groupBy("location_id", "business_date", "bronze_key").agg(F.min("run_id").alias("run_id"))
+    units = wanted.join(
         catalog.select("location_id", "name", "latitude", "longitude", "timezone", "country", "elevation"),
         "location_id",
     ).select(
@@ -132,12 +134,55 @@ def fetch_units(
     return units.repartition(concurrency).mapInPandas(fetch, FETCH_SCHEMA)
 
 
+def collect_replies(manifest: DataFrame, catalog: DataFrame, replies: DataFrame) -> DataFrame:
+    """Bronze documents of every unit of `manifest`, from recorded archive replies.
+
+    `replies` has one row per request (location_id, request_date, attempt, status, body). A unit
+    takes its first reply with status 200 and a whole JSON object within MAX_ATTEMPTS requests;
+    otherwise its body is null and `error` says what the last request gave.
+    """
+    tried = replies.where(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn("business_date", F.to_date("request_date"))
+    good = (F.col("status") == 200) & F.json_object_keys("body").isNotNull() & F.get_json_object("body", "$.hourly").isNotNull()
+    answers = tried.groupBy("location_id", "business_date").agg(
+        F.min_by("body", F.when(good, F.col("attempt"))).alias("response"),
+        F.coalesce(F.min(F.when(good, F.col("attempt"))), F.max("attempt")).alias("attempts"),
+        F.max_by(F.coalesce(F.col("status").cast("string"), F.lit("no reply")), "attempt").alias("last"),
+    )
+    wanted = manifest.groupBy("location_id", "business_date", "bronze_key").agg(F.min("run_id").alias("run_id"))
+    units = wanted.join(catalog, "location_id").join(answers, ["location_id", "business_date"], "left")
+
+    def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = batch[["run_id", "location_id", "business_date", "bronze_key"]].copy()
+            out["body"] = [
+                None
+                if r.response is None
+                else envelope(
+                    {
+                        "id": r.location_id, "name": r.name, "latitude": r.latitude, "longitude": r.longitude,
+                        "timezone": r.timezone, "country": r.country,
+                        "elevation": None if pd.isna(r.elevation) else r.elevation,
+                    },
+                    str(r.business_date), json.loads(r.response), r.run_id, f"{r.business_date}T23:59:59",
+                )
+                for r in batch.itertuples(index=False)
+            ]
+            out["error"] = [None if r.response is not None else r.last or "no request" for r in batch.itertuples(index=False)]
+            out["attempts"] = batch["attempts"].fillna(0).astype("int32")
+            yield out[FETCH_SCHEMA.fieldNames()]
+
+    return units.mapInPandas(wrap, FETCH_SCHEMA)
+
+
 def write_bronze(fetched: DataFrame, path: str) -> DataFrame:
     """Writes fetched documents (object key and body) as Parquet partitioned by business
     date, replacing earlier documents of the same units only: other units of the touched
     dates are kept. Returns the table read back."""
     spark = fetched.sparkSession
-    docs = fetched.where(F.col("body").isNotNull()).select("bronze_key", "body", "business_date")
+    # The fetch runs once: everything below reads its stored result.
+    found = materialize(fetched).where(F.col("body").isNotNull())
+    docs = found.groupBy("bronze_key").agg(F.min_by(F.struct("body", "business_date"), "run_id").alias("d"))
+    docs = docs.select("bronze_key", "d.body", "d.business_date")
     schema = T.StructType([
         T.StructField("bronze_key", T.StringType()),
         T.StructField("body", T.StringType()),

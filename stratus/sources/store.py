@@ -54,14 +54,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, spread: str | None = None) -> None:
+def present_rows(table: DataFrame) -> DataFrame:
+    """The rows of a stored table without the markers of emptied partitions."""
+    return table.where(F.col("location_id").isNotNull())
+
+
+def replace_partitions(
+    df: DataFrame, path: str, column: str, spread: str | None = None, touched: DataFrame | None = None
+) -> None:
     """Overwrite exactly the partitions of `path` present in `df` (dynamic overwrite).
 
+    A dynamic overwrite leaves a partition alone that gets no rows. Partitions named in
+    `touched` that `df` has no rows for are therefore replaced by one row of nulls, which
+    `present_rows` leaves out.
+
     With `spread` (a column varying within a bucket, such as the timestamp), rows are
     range-partitioned on (bucket, spread): each bucket is written by the few tasks covering
     its range, and a busy bucket is split across tasks instead of landing in one. Without
     it, every task writes its own rows of each bucket it holds.
     """
+    if touched is not None:
+        emptied = touched.select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     if spread:
         df = df.repartitionByRange(column, spread)
     (

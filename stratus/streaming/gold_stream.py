@@ -19,7 +19,7 @@ from stratus.config import path_exists
 from stratus.functions.numeric import utc_date
 from stratus.operators import gold, serve
 from stratus.schema import GOLD_COLUMNS
-from stratus.sources.store import BUCKET, bucket_of, materialize, read_partitions, replace_partitions
+from stratus.sources.store import BUCKET, bucket_of, materialize, present_rows, read_partitions, replace_partitions
 from stratus.streaming.common import file_stream, run_available
 
 
@@ -60,7 +60,7 @@ def maintain(
         current = gold.missing_as_null(read_partitions(spark, state_dir, state_schema, BUCKET, touched))
         out = relation(current.drop(BUCKET))
         dated = out.withColumn(BUCKET, bucket_of(date_of(out), granularity))
-        replace_partitions(dated, out_dir, BUCKET, "location_id")
+        replace_partitions(materialize(dated), out_dir, BUCKET, "location_id", touched)
 
     run_available(stream, batch, f"{root}/checkpoint", name)
     return out_dir
@@ -76,7 +76,7 @@ def daily_summary_stream(
         spark, stream, root, lambda current: serve.daily_summary(current, catalog),
         lambda df: df["date"], f"daily_summary_stream_{abs(hash(root))}", granularity,
     )
-    return spark.read.parquet(out).select(*serve.DAILY_COLUMNS)
+    return present_rows(spark.read.parquet(out)).select(*serve.DAILY_COLUMNS)
 
 
 def extreme_events_stream(
@@ -89,7 +89,7 @@ def extreme_events_stream(
         spark, stream, root, lambda current: serve.extreme_events(current, catalog),
         lambda df: utc_date(df["timestamp"]), f"extreme_events_stream_{abs(hash(root))}", granularity,
     )
-    return spark.read.parquet(out).select(*serve.EXTREME_COLUMNS)
+    return present_rows(spark.read.parquet(out)).select(*serve.EXTREME_COLUMNS)
 
 
 def _schema_of(spark: SparkSession, source: str) -> T.StructType:

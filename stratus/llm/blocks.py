@@ -11,11 +11,16 @@ task. Positions are never shuffled, and the answers need one bit per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Protocol
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.hashing import distinct
+
 BLOCK_BYTES = 8 << 20
 MAX_RANGES = 1 << 16
 
@@ -54,12 +59,25 @@ def key_slices(block: int, step: int, keys: np.ndarray, n: int) -> pa.Table:
             pa.array(np.full(len(cuts), block, np.int32)),
             pa.array(np.full(len(cuts), step, np.int32)),
             pa.array(parts[cuts].astype(np.int32)),
-            pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
+            pa.array([pack_keys(keys[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
         ],
         schema=_SLICE_ARROW,
     )
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps of their upper 32 bits and planes of their lower 32, which compress better."""
+    upper = np.diff(keys >> np.uint64(32), prepend=np.uint64(0)).astype("<u4")
+    lower = keys.astype("<u4")
+    return upper.view(np.uint8).reshape(-1, 4).T.tobytes() + lower.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    n = len(packed) // 8
+    upper = np.ascontiguousarray(np.frombuffer(packed, np.uint8, 4 * n).reshape(4, n).T).view("<u4").reshape(-1)
+    return np.cumsum(upper, dtype=np.uint64) << np.uint64(32) | np.frombuffer(packed, "<u4", n, 4 * n)
+
+
 def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
@@ -68,9 +86,9 @@ def flag_repeats(slices: DataFrame) -> DataFrame:
     """For each slice, one bit per key: whether another block has the key too."""
 
     def judge(table: pa.Table) -> pa.Table:
-        blobs = table["keys"].to_pylist()
-        sizes = np.array([len(b) // 8 for b in blobs])
-        keys = np.frombuffer(b"".join(blobs), np.uint64)
+        slices = [unpack_keys(b) for b in table["keys"].to_pylist()]
+        sizes = np.array([len(k) for k in slices])
+        keys = np.concatenate(slices)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
         same = ranked[1:] == ranked[:-1]
@@ -108,3 +126,42 @@ def repeated(keys: np.ndarray, answers: pa.Table, step: int) -> np.ndarray:
     """For each key of a block, whether it occurs more than once in the corpus."""
     distinct, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
     return ((counts > 1) | read_flags(answers, step))[at] if len(distinct) else np.zeros(0, bool)
+
+
+class Block(Protocol):
+    """The texts of one block, opened anew in every step with the same result."""
+
+    def anchors(self) -> np.ndarray:
+        """Keys such that a repeated window implies a repeated key."""
+
+    def windows(self, repeated: np.ndarray) -> np.ndarray:
+        """Keys of the full windows that belong to repeated anchors."""
+
+    def cut(self, repeated: np.ndarray) -> pa.Table:
+        """The block's rows without what the repeated windows cover."""
+
+
+def cut_repeats(texts: DataFrame, open_block: Callable[[pa.Table], Block], schema: str) -> DataFrame:
+    """Find the windows that occur more than once in the corpus, and cut them from `texts` (text, rest).
+
+    Anchors are compared first, and full windows only where an anchor is repeated.
+    """
+    n = count_blocks(texts)
+    dealt = into_blocks(texts, n, "text", "rest")
+
+    def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
+        return key_slices(key[0].as_py(), 1, distinct(open_block(table).anchors()), n)
+
+    def send_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = open_block(table)
+        keys = block.windows(repeated(block.anchors(), answers, 1))
+        return key_slices(key[0].as_py(), 2, distinct(keys), n)
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = open_block(table)
+        return block.cut(repeated(block.windows(repeated(block.anchors(), answers, 1)), answers, 2))
+
+    anchors = flag_repeats(dealt.groupBy("block").applyInArrow(send_anchors, KEY_SLICES))
+    windows = dealt.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(send_windows, KEY_SLICES)
+    answers = anchors.unionByName(flag_repeats(windows))
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)

@@ -16,14 +16,14 @@ import pyarrow as pa
 SLAB_BYTES = 1 << 17  # small enough for the working arrays to stay in cache
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 LOWER_CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z to a-z
 
 
-def powers(n: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base modulo 2**64, and their inverses."""
     have = _powers.get(base)
     if have is None or len(have[0]) < n:
@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def prefix_sums(values: np.ndarray, base: int = _BASE) -> np.ndarray:
+def prefix_sums(values: np.ndarray, base: int = BASE) -> np.ndarray:
     """Prefix sums from which `slice_hashes` derives the hash of any slice."""
     out = np.zeros(len(values) + 1, np.uint64)
     np.multiply(values, powers(len(values), base)[0], out=out[1:])
@@ -55,7 +55,7 @@ def prefix_sums(values: np.ndarray, base: int = _BASE) -> np.ndarray:
     return out
 
 
-def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
+def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE) -> np.ndarray:
     """Mixed hashes of the slices [start, end); equal slices have equal hashes."""
     inverse = powers(len(sums), base)[1]
     return mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -128,8 +128,8 @@ def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     n = np.diff(offsets)
     room = np.maximum(n - width + 1, 0)
     first = ragged_range(offsets[:-1], room)
-    sums = prefix_sums(words, _BASE ^ 0x5555555555555554)
-    return first, slice_hashes(sums, first, first + width, _BASE ^ 0x5555555555555554)
+    sums = prefix_sums(words, BASE ^ 0x5555555555555554)
+    return first, slice_hashes(sums, first, first + width, BASE ^ 0x5555555555555554)
 
 
 def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

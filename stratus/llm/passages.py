@@ -17,7 +17,6 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stratus.llm import blocks, hashing
 from stratus.llm.columns import pack, unpack
@@ -26,7 +25,6 @@ WINDOW_WORDS = 35
 # Period and residues of perfect difference covers: every difference occurs.
 COVERS = {21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (0, 1), 1: (0,)}
 
-_ANCHORS, _WINDOWS = 1, 2
 _WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _SPACES = hashing.word_table(hashing.SPACE_BYTES)
 
@@ -45,25 +43,30 @@ class _Block:
         self.counts = np.diff(self.offsets)
         self.window = window
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, hash) at the cover positions of texts that hold a whole window."""
+    def anchors(self) -> np.ndarray:
+        """Hashes at the cover positions of texts that hold a whole window."""
         period, residues = cover_for(self.window)
         first, keys = hashing.window_hashes(self.words, self.offsets, self.window - period + 1)
         within = first - np.repeat(self.offsets[:-1], np.maximum(self.counts - (self.window - period), 0))
         chosen = np.isin(np.arange(period), residues)[within % period]
-        return first[chosen], keys[chosen]
+        self.anchor_at = first[chosen]
+        return keys[chosen]
 
-    def windows(self, repeated_anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, hash) of the full windows that contain a repeated anchor."""
+    def windows(self, repeated: np.ndarray) -> np.ndarray:
+        """Hashes of the full windows that contain a repeated anchor."""
         period, _ = cover_for(self.window)
         seen = np.zeros(len(self.words) + 1, np.int64)
-        seen[repeated_anchors + 1] = 1
+        seen[self.anchor_at[repeated] + 1] = 1
         seen = np.cumsum(seen)
         first = hashing.ragged_range(self.offsets[:-1], np.maximum(self.counts - self.window + 1, 0))
         first = first[seen[np.minimum(first + period, len(self.words))] > seen[first]]
         other = hashing.mix(self.words ^ np.uint64(0xD1B54A32D192ED03))
         sums = hashing.prefix_sums(other)
-        return first, hashing.slice_hashes(sums, first, first + self.window)
+        self.window_at = first
+        return hashing.slice_hashes(sums, first, first + self.window)
+
+    def cut(self, repeated: np.ndarray) -> pa.Table:
+        return _without(self, self.window_at[repeated])
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -77,34 +80,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     Repeated rows are repeated texts. Input columns named like the results are replaced.
     """
     packed = pack(docs, text=text)
-    n = blocks.count_blocks(packed)
-    dealt = blocks.into_blocks(packed, n, "text", "rest")
-
-    def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        _, keys = _Block(table, window).anchors()
-        return blocks.key_slices(key[0].as_py(), _ANCHORS, hashing.distinct(keys), n)
-
-    def send_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table, window)
-        first, keys = block.anchors()
-        _, full = block.windows(first[blocks.repeated(keys, answers, _ANCHORS)])
-        return blocks.key_slices(key[0].as_py(), _WINDOWS, hashing.distinct(full), n)
-
-    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table, window)
-        first, keys = block.anchors()
-        first, full = block.windows(first[blocks.repeated(keys, answers, _ANCHORS)])
-        first = first[blocks.repeated(full, answers, _WINDOWS)]
-        return _without(block, first)
-
-    anchor_flags = blocks.flag_repeats(dealt.groupBy("block").applyInArrow(send_anchors, blocks.KEY_SLICES))
-    window_slices = dealt.groupBy("block").cogroup(anchor_flags.groupBy("block")).applyInArrow(send_windows, blocks.KEY_SLICES)
-    flags = anchor_flags.unionByName(blocks.flag_repeats(window_slices))
     schema = (
         f"text string, rest {packed.schema['rest'].dataType.simpleString()}, "
         "n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>"
     )
-    result = dealt.groupBy("block").cogroup(flags.groupBy("block")).applyInArrow(cut, schema)
+    result = blocks.cut_repeats(packed, lambda table: _Block(table, window), schema)
     return unpack(result, docs, ("n_words", "n_removed", "removed_spans"), text=text)
 
 

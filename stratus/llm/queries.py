@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, contamination, passages, quality_rules, sharding, subword_classifier, toxicity
+from stratus.llm import bpe, byte_strings, contamination, passages, quality_rules, sharding, subword_classifier, toxicity
 from stratus.llm.near_copies import group_near_copies
 from stratus.llm.training import held_out
 from stratus.sources.tables import read_table
@@ -88,3 +88,11 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes, bytes removed as part of repeated 400-byte strings, runs, digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_strings.remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

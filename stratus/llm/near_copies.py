@@ -5,8 +5,8 @@ sketch whose coordinates agree between two sets about as often as the sets overl
 of coordinates (bands) bring candidates together. Instead of all pairs of a bucket, each member
 is compared with the bucket's hub, the member that shares the most buckets with others. Hubs of
 a large group of near copies are close to all of them, so this joins nearly everything. Then
-only members of a bucket that are still in different components are compared, each such pair
-once, so no link that a bucket holds is lost.
+the members of a bucket that are still in different components are compared with each other
+inside a task, which returns links only. So no link that a bucket holds is lost.
 
 Sets are compared in tiles: a tile holds the pairs between two hash classes of texts, and each
 set is sent to a tile once, however many pairs it has there.
@@ -29,7 +29,7 @@ from stratus.llm.components import connect
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS, BAND_ROWS = 32, 5  # a pair at 85 % shares no band with a probability below 1e-8
-LEAST_SHARED_BANDS = 3  # of a pair at 85 %, missed with a probability of 2e-6
+TILE_MEMBERS = 1024
 TILE_BYTES = 32 << 20
 BROADCAST_ROWS = 1 << 20  # of a key and a hash, 24 bytes each
 
@@ -153,8 +153,7 @@ def group_near_copies(
     buckets = shared.select("band", "node").join(popular, "node")
     compare = _comparison(sets, percent)
     links = compare(_with_hubs(buckets)).checkpoint()
-    across = _across(buckets, connect(links), classes.select("node", "bands"))
-    roots = connect(links.unionByName(compare(across)).checkpoint())
+    roots = connect(links.unionByName(_links_across(buckets, connect(links), sets, percent)).checkpoint())
     placed = classes.select("node", "least_id").join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
     least = placed.groupBy("group_key").agg(F.min("least_id").alias("component_id"))
     found = placed.select("node", "group_key").join(least, "group_key")
@@ -196,25 +195,39 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _across(buckets: DataFrame, roots: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs of a bucket whose members are in different components.
+def _links_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket members that are still in different components.
 
-    Each pair comes from the first of its common buckets only.
+    A task gets the members' sets and returns links only. A bucket of more than TILE_MEMBERS is
+    cut into parts, and each pair of parts is a task of its own.
     """
     placed = buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    torn = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    split = placed.join(torn.select("band"), "band").join(bands, "node")
-    left, right = (split.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "bands")]) for side in "ab")
-    common = F.array_intersect("bands_a", "bands_b")
-    pairs = left.join(
-        right.withColumnRenamed("band", "band_b"),
-        (F.col("band") == F.col("band_b"))
-        & (F.col("node_a") < F.col("node_b"))
-        & (F.col("root_a") != F.col("root_b"))
-        & (F.size(common) >= LEAST_SHARED_BANDS)
-        & (F.get(common, F.lit(0)) == F.col("band")),
-    )
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    torn = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    torn = torn.where("low <> high").select("band", F.ceil(F.col("n") / TILE_MEMBERS).alias("parts"))
+    split = placed.join(torn, "band").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    tiled = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tiled = tiled.select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "root")
+
+    def search(table: pa.Table) -> pa.Table:
+        part, nodes = table["part"].to_numpy(), table["node"].to_pylist()
+        _, root = np.unique(np.array([r.hex() for r in table["root"].to_pylist()]), return_inverse=True)
+        lists = table["shingles"].combine_chunks()
+        ends = lists.offsets.to_numpy()
+        _, codes = np.unique(lists.values.to_numpy()[ends[0] : ends[-1]], return_inverse=True)
+        ends = ends - ends[0]
+        sizes, mark = np.diff(ends), np.zeros(int(codes.max(initial=0)) + 1, bool)
+        low, high = int(part.min()), int(part.max())
+        found: list[tuple[bytes, bytes]] = []
+        for k in np.flatnonzero(part == low).tolist():
+            own = codes[ends[k] : ends[k + 1]]
+            mark[own] = True
+            common = np.add.reduceat(mark[codes], ends[:-1], dtype=np.int64)
+            mark[own] = False
+            similar = (100 * common >= percent * (sizes + sizes[k] - common)) & (root != root[k]) & (part == high)
+            found += [(nodes[k], nodes[m]) for m in np.flatnonzero(similar).tolist()]
+        return pa.table([pa.array([x[side] for x in found], pa.binary()) for side in (0, 1)], names=["a", "b"])
+
+    return tiled.join(sets, "node").groupBy("band", "i", "j").applyInArrow(search, "a binary, b binary").distinct()
 
 
 def _comparison(sets: DataFrame, percent: int):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from stratus.llm import hashing
+from stratus.llm import hashing, near_copies
 from stratus.llm.components import connect
 from stratus.llm.near_copies import group_near_copies, keep_one_of_each, sketches
 
@@ -48,7 +49,9 @@ def made_up_rows() -> list[tuple[int, str | None]]:
     return list(enumerate(rows))
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("members", [1024, 2])
+def test_equals_brute_force(spark, monkeypatch, members):
+    monkeypatch.setattr(near_copies, "TILE_MEMBERS", members)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, Bands int")
     found = {r.doc_id: (r.component_id, r.n_shingles) for r in group_near_copies(docs).collect()}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stratus.schema import VARIABLES
+
 
 def celsius_to_fahrenheit(c: Column) -> Column:
     return c * 9.0 / 5.0 + 32.0
@@ -35,36 +37,26 @@ def whole_code(code: Column) -> Column:
     return F.when(code == F.floor(code), code.try_cast("int"))
 
 
-def observation_columns(raw: dict[str, Column]) -> list[Column]:
-    """The 21 Silver measures from raw archive variables (double columns keyed by raw name)."""
-    t = raw["temperature_2m"]
-    p = raw["precipitation"]
-    r = raw["rain"]
-    s = raw["snowfall"]
-    ws = raw["wind_speed_10m"]
-    wg = raw["wind_gusts_10m"]
-    pr = raw["pressure_msl"]
-    et = raw["et0_fao_evapotranspiration"]
-    return [
-        t.alias("temperature_c"),
-        celsius_to_fahrenheit(t).alias("temperature_f"),
-        raw["relative_humidity_2m"].alias("humidity_pct"),
-        p.alias("precipitation_mm"),
-        mm_to_inches(p).alias("precipitation_in"),
-        r.alias("rain_mm"),
-        mm_to_inches(r).alias("rain_in"),
-        s.alias("snowfall_cm"),
-        cm_to_inches(s).alias("snowfall_in"),
-        ws.alias("wind_speed_kmh"),
-        kmh_to_mph(ws).alias("wind_speed_mph"),
-        kmh_to_ms(ws).alias("wind_speed_ms"),
-        raw["wind_direction_10m"].alias("wind_direction_deg"),
-        wg.alias("wind_gusts_kmh"),
-        kmh_to_mph(wg).alias("wind_gusts_mph"),
-        pr.alias("pressure_hpa"),
-        hpa_to_inhg(pr).alias("pressure_inhg"),
-        raw["cloud_cover"].alias("cloud_cover_pct"),
-        whole_code(raw["weather_code"]).alias("weather_code"),
-        et.alias("et0_mm"),
-        mm_to_inches(et).alias("et0_in"),
-    ]
+# Conversions by the units that end two column names.
+CONVERSIONS = {
+    ("c", "f"): celsius_to_fahrenheit,
+    ("mm", "in"): mm_to_inches,
+    ("cm", "in"): cm_to_inches,
+    ("kmh", "mph"): kmh_to_mph,
+    ("kmh", "ms"): kmh_to_ms,
+    ("hpa", "inhg"): hpa_to_inhg,
+}
+
+
+def _unit(column: str) -> str:
+    return column.rpartition("_")[2]
+
+
+def observation_columns(raw: dict[str, Column], variables: dict[str, tuple[str, ...]] = VARIABLES) -> list[Column]:
+    """The Silver measures that the variable table lists, from double columns keyed by archive variable."""
+    out = []
+    for name, (base, *derived) in variables.items():
+        value = whole_code(raw[name]) if base == "weather_code" else raw[name]
+        out.append(value.alias(base))
+        out += [CONVERSIONS[_unit(base), _unit(column)](value).alias(column) for column in derived]
+    return out

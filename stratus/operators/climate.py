@@ -115,3 +115,34 @@ def temperature_gap_fill(state: DataFrame) -> DataFrame:
         F.lit(True).alias("filled"),
     )
     return kept.unionByName(filled)
+
+
+def wind_rose(state: DataFrame) -> DataFrame:
+    """Per location and compass sector (16, clockwise, 0 centred on north): how often the wind blows
+    from there, its share of the location's observations, mean speed and strongest gust.
+
+    Rows without a speed, or with a direction outside 0 to 360 degrees, are left out.
+    """
+    sector = F.floor((F.col("wind_direction_deg") + 11.25) / 22.5) % 16
+    blowing = state.where(F.col("wind_speed_kmh").isNotNull() & F.col("wind_direction_deg").between(0, 360))
+    sectors = blowing.groupBy("location_id", sector.cast("int").alias("sector")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg("wind_speed_kmh").alias("mean_speed_kmh"),
+        F.max("wind_gusts_kmh").alias("max_gust_kmh"),
+    )
+    total = F.sum("observations").over(Window.partitionBy("location_id"))
+    share = F.col("observations") / total
+    return sectors.select("location_id", "sector", "observations", share.alias("share"), "mean_speed_kmh", "max_gust_kmh")
+
+
+def water_balance(state: DataFrame) -> DataFrame:
+    """Per location and UTC month: precipitation against evapotranspiration, and the balance summed up
+    since the location's first month. Only observations that hold both measures count."""
+    both = state.where(F.col("precipitation_mm").isNotNull() & F.col("et0_mm").isNotNull())
+    months = both.groupBy("location_id", F.trunc(utc_date(F.col("timestamp")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("precipitation_mm").alias("precipitation_mm"),
+        F.sum("et0_mm").alias("et0_mm"),
+    ).withColumn("balance_mm", F.col("precipitation_mm") - F.col("et0_mm"))
+    so_far = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.withColumn("running_balance_mm", F.sum("balance_mm").over(so_far))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.parsing import parse_utc_time, to_double
 from stratus.functions.units import observation_columns
-from stratus.schema import NULL_RATIO_LIMIT, OBSERVATION_COLUMNS, RANGE_CHECKS, RAW_VARIABLES
+from stratus.schema import NULL_RATIO_LIMIT, OBSERVATION_COLUMNS, RANGE_CHECKS, RAW_VARIABLES, VARIABLES
 from stratus.sources.bronze import hourly, parse_documents
 
 def document_checks(docs: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def extra_variables(docs: DataFrame) -> DataFrame:
     ).select("object_key", "_v.variable", "_v.kind")
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, variables: dict[str, tuple[str, ...]] = VARIABLES) -> DataFrame:
     """Judges current documents (landing_id, object_key, location_id, business_date, body).
 
     One pass: each document is parsed once and checked for structure; sound documents are
@@ -160,7 +160,7 @@ def judged(docs: DataFrame) -> DataFrame:
         F.transform(
             h["time"],
             lambda t, i: F.struct(
-                i.alias("pos"), t.alias("time_text"), *[to_double(F.get(h[v], i)).alias(v) for v in RAW_VARIABLES]
+                i.alias("pos"), t.alias("time_text"), *[to_double(F.get(h[v], i)).alias(v) for v in variables]
             ),
         ),
     )
@@ -174,7 +174,7 @@ def judged(docs: DataFrame) -> DataFrame:
         F.explode_outer(positions).alias("_p"),
     ).select(
         "landing_id", "object_key", "location_id", "business_date", "structural_reason", "has_temperature",
-        F.col("_p.pos").cast("int").alias("pos"), "_p.time_text", *[F.col(f"_p.{v}").alias(v) for v in RAW_VARIABLES],
+        F.col("_p.pos").cast("int").alias("pos"), "_p.time_text", *[F.col(f"_p.{v}").alias(v) for v in variables],
     )
     flagged = flag_first(with_timestamp(rows))
     doc = Window.partitionBy("landing_id")
@@ -191,17 +191,20 @@ def judged(docs: DataFrame) -> DataFrame:
     })
 
 
-def silver_rows(accepted: DataFrame) -> DataFrame:
-    """Converted Silver rows: unit from the object key, timestamp, then the 21 measures."""
-    raw = {v: F.col(v) for v in RAW_VARIABLES}
+def silver_rows(accepted: DataFrame, variables: dict[str, tuple[str, ...]] = VARIABLES) -> DataFrame:
+    """Converted Silver rows: unit from the object key, timestamp, then the measures of the variable table."""
+    raw = {v: F.col(v) for v in variables}
     return accepted.select(
-        "location_id", "business_date", "timestamp", *observation_columns(raw)
+        "location_id", "business_date", "timestamp", *observation_columns(raw, variables)
     )
 
 
-def prepare_rows(docs: DataFrame) -> DataFrame:
-    """Silver rows of every accepted document among `docs` (current documents with body)."""
-    return silver_rows(accepted_rows(judged(docs)))
+def prepare_rows(docs: DataFrame, variables: dict[str, tuple[str, ...]] = VARIABLES) -> DataFrame:
+    """Silver rows of every accepted document among `docs` (current documents with body).
+
+    `variables` may list more than the standard table, to carry a newly collected variable.
+    """
+    return silver_rows(accepted_rows(judged(docs, variables)), variables)
 
 
 def accepted_rows(judgement: DataFrame) -> DataFrame:

@@ -74,23 +74,17 @@ def quality_metrics(state: DataFrame, as_of: dt.date, approximate: bool = False)
 def constraint_violations(gold: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeated keys and unknown locations in the stored table.
 
-    Repeated keys are found on the narrow key columns first, with map-side partial counts,
-    so a key repeated millions of times costs one partial row per task. Only rows of
-    repeated keys are then grouped by every column (NaN equals NaN, null equals null in
-    grouping) to count their distinct versions.
+    Equal rows collapse before the first shuffle (NaN equals NaN and null equals null in
+    grouping), and the versions of a key are then counted with partial sums. So the copies of a
+    key never meet in one task, however many there are.
     """
     stored = gold.select(*GOLD_COLUMNS)
-    key = ["location_id", "timestamp"]
-    repeated = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    versions = (
-        stored.join(repeated.select(*key), key, "left_semi")
-        .groupBy(*GOLD_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    duplicates = repeated.join(versions, key).select(
-        F.lit("duplicate_key").alias("kind"), "location_id", "timestamp", "rows", "distinct_rows"
+    versions = stored.groupBy(*GOLD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    duplicates = (
+        versions.groupBy("location_id", "timestamp")
+        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where(F.col("rows") > 1)
+        .select(F.lit("duplicate_key").alias("kind"), "location_id", "timestamp", "rows", "distinct_rows")
     )
     per_location = stored.groupBy("location_id").agg(F.count(F.lit(1)).alias("rows"))
     unknown = per_location.join(catalog.select("location_id"), "location_id", "left_anti").select(

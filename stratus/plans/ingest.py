@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.config import ensure_utc
-from stratus.operators import payload, runs
+from stratus.operators import backfill, gold, payload, runs
+from stratus.schema import VARIABLES
 from stratus.sources import archive, bronze, silver, tables
 from stratus.sources.bronze import parse_documents
 
@@ -149,6 +150,21 @@ def prepare_silver_force(spark: SparkSession, folder: str) -> DataFrame:
     return payload.prepare_rows(_current(spark, folder))
 
 
+def stale_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver files compared with their unit's current document, so that corrections can be prepared again."""
+    return backfill.stale_silver(tables.silver_obs(spark, folder), prepare_silver_force(spark, folder))
+
+
+# A variable collected since the stored observations were prepared.
+DEW_POINT = {"dew_point_2m": ("dew_point_c",)}
+
+
+def variable_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The current observations with the dew point, read from the documents already landed."""
+    prepared = payload.prepare_rows(_current(spark, folder), VARIABLES | DEW_POINT)
+    return backfill.add_measures(gold.gold_current(tables.gold_obs(spark, folder)), prepared, ["dew_point_c"])
+
+
 def silver_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of the files dated in the default business-date range."""
     ensure_utc(spark)

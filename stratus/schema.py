@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Raw archive variables in request order, each with the Silver columns it feeds.
-# (raw variable, base Silver column, derived Silver columns)
-VARIABLES: list[tuple[str, str]] = [
-    ("temperature_2m", "temperature_c"),
-    ("relative_humidity_2m", "humidity_pct"),
-    ("precipitation", "precipitation_mm"),
-    ("rain", "rain_mm"),
-    ("snowfall", "snowfall_cm"),
-    ("wind_speed_10m", "wind_speed_kmh"),
-    ("wind_direction_10m", "wind_direction_deg"),
-    ("wind_gusts_10m", "wind_gusts_kmh"),
-    ("pressure_msl", "pressure_hpa"),
-    ("cloud_cover", "cloud_cover_pct"),
-    ("weather_code", "weather_code"),
-    ("et0_fao_evapotranspiration", "et0_mm"),
-]
+# Archive variables in request order, each with the Silver columns it feeds. The first column holds
+# the value as received; the others are converted from it by the units that end their names.
+VARIABLES: dict[str, tuple[str, ...]] = {
+    "temperature_2m": ("temperature_c", "temperature_f"),
+    "relative_humidity_2m": ("humidity_pct",),
+    "precipitation": ("precipitation_mm", "precipitation_in"),
+    "rain": ("rain_mm", "rain_in"),
+    "snowfall": ("snowfall_cm", "snowfall_in"),
+    "wind_speed_10m": ("wind_speed_kmh", "wind_speed_mph", "wind_speed_ms"),
+    "wind_direction_10m": ("wind_direction_deg",),
+    "wind_gusts_10m": ("wind_gusts_kmh", "wind_gusts_mph"),
+    "pressure_msl": ("pressure_hpa", "pressure_inhg"),
+    "cloud_cover": ("cloud_cover_pct",),
+    "weather_code": ("weather_code",),
+    "et0_fao_evapotranspiration": ("et0_mm", "et0_in"),
+}
 
-RAW_VARIABLES: list[str] = [raw for raw, _ in VARIABLES]
+RAW_VARIABLES: list[str] = list(VARIABLES)
 
 # Inclusive valid ranges of the checked raw variables; readings outside are reported, never dropped.
 RANGE_CHECKS: dict[str, tuple[float, float]] = {
@@ -32,30 +32,8 @@ RANGE_CHECKS: dict[str, tuple[float, float]] = {
     "pressure_msl": (870.0, 1085.0),
 }
 
-# The 21 measure columns of an observation, in stored order.
-MEASURES: list[str] = [
-    "temperature_c",
-    "temperature_f",
-    "humidity_pct",
-    "precipitation_mm",
-    "precipitation_in",
-    "rain_mm",
-    "rain_in",
-    "snowfall_cm",
-    "snowfall_in",
-    "wind_speed_kmh",
-    "wind_speed_mph",
-    "wind_speed_ms",
-    "wind_direction_deg",
-    "wind_gusts_kmh",
-    "wind_gusts_mph",
-    "pressure_hpa",
-    "pressure_inhg",
-    "cloud_cover_pct",
-    "weather_code",
-    "et0_mm",
-    "et0_in",
-]
+# The measure columns of an observation, in stored order.
+MEASURES: list[str] = [column for columns in VARIABLES.values() for column in columns]
 
 DOUBLE_MEASURES: list[str] = [m for m in MEASURES if m != "weather_code"]
 

@@ -14,6 +14,8 @@ from stratus.config import new_work_dir
 from stratus.llm import bpe, contamination, near_copies, passages, quality_rules
 from stratus.sources.tables import read_table
 
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a basic rule or read unlike the texts labelled as good."""
@@ -23,8 +25,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_copies.keep_one_of_each(docs)
+    """Keep one document of each group of texts that share at least 80 % of their shingles."""
+    return near_copies.keep_one_of_each(docs, percent=NEAR_COPY_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

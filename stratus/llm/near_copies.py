@@ -28,7 +28,7 @@ from stratus.llm.components import connect
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BANDS, BAND_ROWS = 32, 5  # a pair at 85 % shares no band with a probability below 1e-8
+BANDS, BAND_ROWS = 32, 5  # a pair at 85 % shares no band with a probability below 1e-8, one at 80 % with 3e-6
 TILE_MEMBERS = 1024
 TILE_BYTES = 32 << 20
 BROADCAST_ROWS = 1 << 20  # of a key and a hash, 24 bytes each
@@ -166,12 +166,13 @@ def group_near_copies(
     )
 
 
-def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows of `docs` without near copies: of each group the row with the smallest id stays.
 
+    Texts are near copies if their shingle sets overlap in at least `percent` of their union.
     Rows without an id come last, equal rows are one, and texts without words all stay.
     """
-    groups = group_near_copies(docs, doc_id, text)
+    groups = group_near_copies(docs, doc_id, text, percent=percent)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).row_key
     chosen = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(best.alias("row_key"))
     copies = groups.groupBy("row_key").agg(F.count("*").alias("n"), F.first("group_key").isNull().alias("wordless"))

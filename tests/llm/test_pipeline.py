@@ -14,3 +14,11 @@ def test_stages_narrow_the_corpus(spark, small):
     assert all(r.n_tokens == len(r.ids) // 4 for r in rows)
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert sum(r.decoded == kept[r.doc_id] for r in rows) > len(rows) // 2
+
+
+def test_near_copies_are_dropped_from_80_percent(spark, small):
+    """Made-up texts of 100 words: two changed words leave 86 of 106 shingles, three leave 81 of 111."""
+    words = [f"w{i}" for i in range(100)]
+    changed = lambda *at: " ".join("x" if i in at else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, changed()), (2, changed(30, 60)), (3, changed(20, 50, 80))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small).collect()) == [1, 3]

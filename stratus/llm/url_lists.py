@@ -4,8 +4,9 @@ List entries are dated changes: a host or domain becomes blocked, allowed or unl
 into intervals that end at the next change of the same name. A capture meets the intervals of its
 host and of the domains above it, and the most specific one that holds at the fetch time decides.
 
-Intervals are cut at month borders and joined on (name, month), so a host with a third of all
-captures spreads over months, and a long history is not scanned for every capture.
+Intervals are cut at month borders. Every month of a host with captures gathers the intervals of
+all names above it once, and captures are joined to that on (host, month). So a host with a third
+of all captures spreads over months, and a long history is not scanned for every capture.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stratus.llm.columns import pack, pick, unpack
 
-DOMAIN_LEVELS = 4
 VERDICTS = ("block", "allow", "unlist")
 
 
@@ -46,6 +46,21 @@ def intervals(entries: DataFrame, horizon: Column) -> DataFrame:
     return held.select("name", F.explode(months).alias("month"), "verdict", "since", "until")
 
 
+def intervals_above(hosts: DataFrame, spans: DataFrame) -> DataFrame:
+    """(host, month, spans): the intervals of the host and of every domain above it, most specific first.
+
+    `hosts` has distinct pairs of host and month. No name has more labels than the longest listed
+    one, so a host of very many labels is not written out in full for each of them.
+    """
+    n_labels = lambda name: F.size(F.split(name, r"\."))
+    longest = spans.agg(F.max(n_labels("name"))).first()[0] or 0
+    above = hosts.where(F.lit(longest > 0)).withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(n_labels("host"), F.lit(longest)))))
+    above = above.withColumn("name", F.expr("substring_index(host, '.', -depth)"))
+    found = above.join(spans, ["name", "month"])
+    span = F.struct((-F.col("depth")).alias("order"), "name", "since", "until", "verdict")
+    return found.groupBy("host", "month").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
     """`captures` with `host`, `verdict`, `listed_name` and `listed_since`.
 
@@ -55,22 +70,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     """
     judged = pack(captures, url=url, fetched_at=fetched_at)
     spans = intervals(entries, F.lit(judged.agg(F.max("fetched_at").cast("string")).first()[0]).cast("timestamp"))
-    labels = F.split("host", r"\.")
-    judged = judged.withColumn("host", host_of(F.col("url"))).withColumn("fetch_month", F.date_trunc("month", "fetched_at"))
-    for level in range(DOMAIN_LEVELS):
-        rest = F.slice(labels, F.lit(level + 1), F.greatest(F.size(labels) - level, F.lit(0)))
-        name = F.when(F.col("host") != "", F.nullif(F.array_join(rest, "."), F.lit("")))
-        side = spans.select(
-            F.col("name").alias(f"name_{level}"), F.col("month").alias(f"month_{level}"), F.struct("verdict", "name", "since").alias(f"hit_{level}"), F.col("until").alias(f"until_{level}")
-        )
-        judged = judged.withColumn("wanted", name)
-        holds = (
-            (F.col("wanted") == F.col(f"name_{level}"))
-            & (F.col("fetch_month") == F.col(f"month_{level}"))
-            & (F.col("fetched_at") >= F.col(f"hit_{level}.since"))
-            & (F.col(f"until_{level}").isNull() | (F.col("fetched_at") < F.col(f"until_{level}")))
-        )
-        judged = judged.join(side, holds, "left").drop("wanted", f"name_{level}", f"month_{level}", f"until_{level}")
-    hit = F.coalesce(*[F.col(f"hit_{level}") for level in range(DOMAIN_LEVELS)])
-    result = judged.select("url", "fetched_at", "rest", "host", hit.verdict.alias("verdict"), hit["name"].alias("listed_name"), hit.since.alias("listed_since"))
+    judged = judged.withColumn("host", host_of(F.col("url"))).withColumn("month", F.date_trunc("month", "fetched_at"))
+    hosts = judged.where("host <> '' AND month IS NOT NULL").select("host", "month").distinct()
+    holds = lambda s: (s.since <= F.col("fetched_at")) & (s.until.isNull() | (F.col("fetched_at") < s.until))
+    hit = F.get(F.filter("spans", holds), F.lit(0))
+    result = (
+        judged.join(intervals_above(hosts, spans), ["host", "month"], "left")
+        .withColumn("hit", hit)
+        .select("url", "fetched_at", "rest", "host", "hit.verdict", F.col("hit.name").alias("listed_name"), F.col("hit.since").alias("listed_since"))
+    )
     return unpack(result, captures, ("host", "verdict", "listed_name", "listed_since"), url=url, fetched_at=fetched_at)

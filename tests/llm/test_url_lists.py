@@ -50,3 +50,20 @@ def test_equals_brute_force(spark):
                     expected = max(past)[2]
                     break
         assert r.verdict == expected, r
+
+
+def test_domains_far_above_the_host(spark):
+    """Made-up hosts of many labels under listed domains; the nearest listed name decides."""
+    day = datetime(2024, 5, 5)
+    urls = {
+        "http://a.b.c.d.example.com/": ("block", "example.com"),
+        "http://a.b.c.d.e.f.g.h.example.com/": ("block", "example.com"),
+        "http://x.a.b.c.d.e.f.other.org/": ("allow", "f.other.org"),
+        "http://a.b.c.d.notexample.com/": (None, None),
+    }
+    entries = [("example.com", "block", day), ("other.org", "block", day), ("f.other.org", "allow", day)]
+    out = judge_captures(
+        spark.createDataFrame([(u, day + timedelta(days=40)) for u in urls], "url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "name string, verdict string, listed_at timestamp"),
+    )
+    assert {r.url: (r.verdict, r.listed_name) for r in out.collect()} == urls

@@ -1,4 +1,4 @@
-"""Column selection that survives extra and clashing column names.
+"""Column selection that survives extra and clashing column names, and joins with narrow keys.
 
 Columns are found by exact spelling first and taken by position, so a further column that
 differs only in letter case does not make a reference ambiguous.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1 << 20  # of a key and a few numbers, some 24 bytes each
+
 
 def _positions(table: DataFrame, names: dict[str, str]) -> dict[str, int]:
     have = table.columns
@@ -48,3 +50,8 @@ def unpack(packed: DataFrame, like: DataFrame, added: tuple[str, ...] = (), **na
         ],
         *added,
     )
+
+
+def broadcast_few(keys: DataFrame) -> DataFrame:
+    """Broadcast a table of keys if it has few rows; else Spark joins it by a shuffle."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys

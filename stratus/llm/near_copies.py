@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm import hashing
-from stratus.llm.columns import pack, pick, unpack
+from stratus.llm.columns import broadcast_few, pack, pick, unpack
 from stratus.llm.components import connect
 
 SHINGLE_WORDS = 5
@@ -31,7 +31,6 @@ SIMILARITY_PERCENT = 85
 BANDS, BAND_ROWS = 32, 5  # a pair at 85 % shares no band with a probability below 1e-8, one at 80 % with 3e-6
 TILE_MEMBERS = 1024
 TILE_BYTES = 32 << 20
-BROADCAST_ROWS = 1 << 20  # of a key and a hash, 24 bytes each
 
 _SPACES = hashing.word_table(hashing.SPACE_BYTES)
 _SLAB_BYTES = 4 << 20
@@ -144,7 +143,7 @@ def group_near_copies(
     popular = shared.groupBy("node").agg(F.sum("n").alias("popularity"))
     chosen = classes.join(popular, "node", "left_semi").select("node", "row_key")
     sets = (
-        texts.join(_small(chosen), "row_key")
+        texts.join(broadcast_few(chosen), "row_key")
         .select("node", "text")
         .mapInArrow(_sets(width), "node binary, shingles array<long>")
         .dropDuplicates(["node"])
@@ -179,16 +178,11 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     wanted = copies.join(chosen.select("row_key", F.lit(True).alias("best")), "row_key", "left").where("wordless OR best")
     wanted = wanted.select("row_key", (~F.col("wordless") & (F.col("n") > 1)).alias("repeated")).checkpoint()
     packed = pack(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = packed.join(_small(wanted), "row_key")
+    found = packed.join(broadcast_few(wanted), "row_key")
     kept = found.where("NOT repeated").unionByName(found.where("repeated").dropDuplicates(["row_key"]))
     return unpack(kept, docs, doc_id=doc_id, text=text)
 
 
-def _small(keys: DataFrame) -> DataFrame:
-    """Broadcast a table of keys if it has few rows; else Spark joins it by a shuffle."""
-    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
-
-
 def _with_hubs(buckets: DataFrame) -> DataFrame:
     """Each bucket member paired with the bucket's hub, every pair once as (a, b) with a < b."""
     hubs = buckets.groupBy("band").agg(F.max(F.struct("popularity", "node")).node.alias("hub"))

@@ -85,8 +85,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: shard and slot under a keyed permutation that gives all shards equal rows."""
     dealt = sharding.deal_into_shards(read_table(spark, folder, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

@@ -2,6 +2,7 @@
 
 Rows get global numbers, and a keyed Feistel network permutes the numbers 0 to n - 1. The place of
 a row follows from its number alone, and the number of the row at a place from the place alone.
+Only hashes of the rows are numbered; the rows themselves are then joined to their places.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.columns import pick
+from stratus.llm.columns import broadcast_few, pack, unpack
 from stratus.llm.hashing import mix
 
 SHARDS = 8
@@ -59,7 +60,9 @@ class Permutation:
 
 
 def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`rows` with `row_number` from 0 without gaps, and their count.
+    """`rows` with `row_number` from 0 without gaps, `copies` and `copy`, and their count.
+
+    `copies` counts the rows equal to this one, and `copy` numbers them from 0.
 
     The number depends on the rows' values alone, not on files or partitions. Equal rows are
     counted before they are numbered, so many copies of one row meet in no task.
@@ -75,18 +78,20 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     before = Window.partitionBy("part").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
     first = F.get(F.from_json(F.lit(str(starts)), "array<long>"), F.col("part").cast("int")) + F.coalesce(F.sum("copies").over(before), F.lit(0))
     numbered = kinds.withColumn("first", first)
-    return numbered.select(*columns, F.explode(F.sequence("first", F.col("first") + F.col("copies") - 1)).alias("row_number")), total
+    spread = numbered.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+    return spread.select(*columns, (F.col("first") + F.col("copy")).alias("row_number"), "copies", "copy"), total
 
 
 def deal_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, size, text_crc32, row_number, shard, slot): one row per document.
+    """The rows of `docs`, whole, with `row_number`, `shard` and `slot`.
 
-    Shards differ by at most one row, and slots count from 0 without gaps. `size` is the UTF-8
-    length of the text plus 1. A null text counts as empty, and rows without an id are dealt too.
+    Shards differ by at most one row, and slots count from 0 without gaps. Rows without an id or
+    text are dealt too, and so is every copy of a repeated row. Input columns named like the
+    results are replaced.
     """
-    texts = pick(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    rows = texts.select("doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"))
-    numbered, total = number_rows(rows)
+    other = F.to_json("rest")
+    packed = pack(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text", other))
+    numbered, total = number_rows(packed.select("row_key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutation = Permutation(total, seed)
@@ -97,5 +102,15 @@ def deal_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, doc_i
                 [*batch.schema.names, "shard", "slot"],
             )
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return numbered.mapInArrow(run, f"doc_id {id_type}, size long, text_crc32 long, row_number long, shard int, slot long")
+    places = numbered.mapInArrow(run, "row_key long, row_number long, copies long, copy long, shard int, slot long").checkpoint()
+    single = packed.join(broadcast_few(places.where("copies = 1").drop("copies", "copy")), "row_key")
+    # Rows that share a key are mostly equal. They are counted by their values, so different rows stay apart.
+    shared = packed.join(broadcast_few(places.where("copies > 1 AND copy = 0").select("row_key")), "row_key")
+    kinds = shared.groupBy("row_key", "doc_id", "text", "rest").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("row_key").orderBy("doc_id", "text", other).rowsBetween(Window.unboundedPreceding, -1)
+    kinds = kinds.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    copies = kinds.withColumn("copy", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
+    repeated = copies.join(places.where("copies > 1"), ["row_key", "copy"])
+    added = ("row_number", "shard", "slot")
+    wanted = ["doc_id", "text", "rest", *added]
+    return unpack(single.select(wanted).unionByName(repeated.select(wanted)), docs, added, doc_id=doc_id, text=text)

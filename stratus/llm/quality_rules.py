@@ -1,26 +1,27 @@
 """Quality rules over whole texts, in built-in functions only: counts, and a likelihood ratio.
 
-The ratio compares two bags of hashed n-grams: that of trusted texts and that of the whole
-corpus. Every word gives two n-grams, the word itself and its last characters; the endings carry
-the evidence for words that are rare. A text's score is the mean over its n-grams of the log of
-their probability among trusted texts over that in the corpus. Text like the trusted texts
-scores about zero or more, text unlike them far below.
+The ratio compares the n-grams of trusted texts with those of the whole corpus. Every word gives
+itself and its last characters, which carry the evidence for words that are rare, and every two
+neighbours give a pair, so that the order of words counts. An n-gram weighs the log of its
+probability among trusted texts over that in the corpus. A text's score is the mean weight of its
+words and endings plus that of its pairs. Text like the trusted texts scores about zero or more,
+text unlike them far below.
+
+N-grams are told apart by 64-bit hashes, and their weights are a table that grows with the corpus.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.columns import pack, pick, unpack
+from stratus.llm.columns import broadcast_few, pack, pick, unpack
 
-BUCKETS = 1 << 14  # the weights travel inside the query, so their number is fixed
 ENDING = 3
 SMOOTHING = 5.0  # n-grams with little evidence weigh next to nothing
+WEIGHT_UNITS = 1000  # weights are whole thousandths, so sums do not depend on their order
 LEAST_RATIO = -0.5
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -66,28 +67,44 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def ngrams(word: Column) -> Column:
-    """The hashed n-grams of a text, as bucket numbers."""
+    """The hashed n-grams of a text: its words, their endings, and pairs of neighbours, which are odd numbers."""
+    single = lambda kind, w: F.xxhash64(F.lit(kind), w).bitwiseAND(F.lit(-2))
     return F.concat(
-        F.transform(word, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))),
-        F.transform(word, lambda w: F.pmod(F.hash(F.right(w, F.lit(ENDING)), F.lit(1)), F.lit(BUCKETS))),
+        F.transform(word, lambda w: single(0, w)),
+        F.transform(word, lambda w: single(1, F.right(w, F.lit(ENDING)))),
+        F.transform(F.slice(word, F.lit(2), F.greatest(F.size(word) - 1, F.lit(0))), lambda w, i: F.xxhash64(F.get(word, i), w).bitwiseOR(F.lit(1))),
     )
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(bucket, n): at most BUCKETS rows, whatever the size of the texts."""
-    return texts.select(F.explode(ngrams(words(F.col("text")))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"))
+def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
+    return texts.select(*keep, let(words(F.col("text")), ngrams).alias("grams")).select(*keep, F.explode("grams").alias("gram"))
 
 
-def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> list[float]:
-    """One weight per bucket from the whole of both tables; all zero if either has no words."""
-    t, c = ({r.bucket: r.n for r in _counts(pick(x, text=text)).collect()} for x in (trusted, corpus))
-    if not t or not c:
-        return [0.0] * BUCKETS
-    share = sum(t.values()) / sum(c.values())
-    return [round(math.log((t.get(b, 0) + SMOOTHING) / (share * c.get(b, 0) + SMOOTHING)), 3) for b in range(BUCKETS)]
+def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> DataFrame:
+    """(gram, weight): one row per n-gram whose weight is not 0, in thousandths, from the whole of both tables.
 
-
-def apply_quality_rules(docs: DataFrame, weights: list[float], text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
+    There are no rows if either table has no words.
+    """
+    t, c = (_exploded(pick(x, text=text)).groupBy("gram").agg(F.count("*").alias(n)) for x, n in ((trusted, "t"), (corpus, "c")))
+    counts = c.join(t, "gram", "full").select("gram", *[F.coalesce(n, F.lit(0)).alias(n) for n in "tc"]).checkpoint()
+    n_t, n_c = counts.agg(F.sum("t"), F.sum("c")).first()
+    if not n_t or not n_c:
+        return counts.select("gram", F.lit(0).alias("weight")).limit(0)
+    ratio = F.log((F.col("t") + SMOOTHING) / (n_t / n_c * F.col("c") + SMOOTHING))
+    return counts.select("gram", F.round(WEIGHT_UNITS * ratio).cast("int").alias("weight")).where("weight <> 0")
+
+
+def _scores(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """(text_key, log_ratio) per distinct text with words. Copies of a text change no mean."""
+    grams = _exploded(texts, "text_key").groupBy("text_key", "gram").agg(F.count("*").alias("n"))
+    pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
+    weighed = grams.join(weights, "gram", "left").withColumn("sum", F.col("n") * F.coalesce("weight", F.lit(0)))
+    total = lambda value, kind: F.sum(F.when(kind, F.col(value)).otherwise(F.lit(0)))
+    mean = lambda kind: total("sum", kind) / F.greatest(total("n", kind), F.lit(1)) / WEIGHT_UNITS
+    return weighed.groupBy("text_key").agg((mean(~pair) + mean(pair)).alias("log_ratio"))
+
+
+def apply_quality_rules(docs: DataFrame, weights: DataFrame, text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
     """`docs` with the measures of each text and `kept`.
 
     `n_words`, `word_chars` (characters in words), `n_symbols` (of `#*$%&|<>`), `n_dup_lines`,
@@ -96,8 +113,7 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], text: str = "text
     `least_ratio`). A null or empty text has no words, a log ratio of 0, and fails. Input columns
     named like the results are replaced.
     """
-    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    packed = pack(docs, text=text)
+    packed = pack(docs, text=text).withColumn("text_key", F.xxhash64("text"))
     body = F.col("text")
     measured = packed.withColumn(
         "m",
@@ -109,10 +125,11 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], text: str = "text
                 (F.size(F.split(F.coalesce(body, F.lit("")), SYMBOLS)) - 1).cast("long").alias("n_symbols"),
                 duplicate_lines(body).cast("long").alias("n_dup_lines"),
                 repeated_words(w).cast("long").alias("n_repeat_words"),
-                (F.aggregate(ngrams(w), F.lit(0.0), lambda a, i: a + F.get(table, i)) / F.greatest(2 * F.size(w), F.lit(1))).alias("log_ratio"),
             ),
         ),
-    ).select("text", "rest", "m.*")
+    ).select("text", "rest", "text_key", "m.*")
+    scores = broadcast_few(_scores(packed.select("text_key", "text"), weights).checkpoint())
+    measured = measured.join(scores, "text_key", "left").withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= least_ratio))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio", "base_failed", "kept")

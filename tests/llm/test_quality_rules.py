@@ -26,7 +26,9 @@ def test_measures_equal_plain_python(spark):
     texts: list[str | None] = [None, "", " ", "\n\n", "a", "a b c", "a b c a b c", "a a a a", "|"]
     texts += [" ".join(rng.choice(bits) for _ in range(rng.randint(0, 80))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in rules.apply_quality_rules(docs, [0.0] * rules.BUCKETS).collect():
+    out = rules.apply_quality_rules(docs, rules.log_ratios(docs.limit(0), docs)).collect()
+    assert len(out) == len(texts)
+    for r in out:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(texts[r.doc_id])
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
         assert r.kept == (not r.base_failed)
@@ -42,4 +44,18 @@ def test_ratio_tells_junk_from_text(spark):
     weights = rules.log_ratios(rules.trusted_texts(docs, labels), docs)
     kept = {r.doc_id for r in rules.apply_quality_rules(docs, weights).where("kept").collect()}
     assert kept == set(range(40))
-    assert set(rules.log_ratios(docs.limit(0), docs)) == {0.0}
+    assert rules.log_ratios(docs.limit(0), docs).count() == 0
+
+
+def test_ratio_reads_every_word_and_their_order(spark):
+    """Made-up texts: 40,000 different words keep weights of their own, and shuffled words score lower."""
+    vocabulary = [f"{i:05d}" for i in range(40_000)]
+    good = " ".join(f"g{i}" for i in range(60))
+    shuffled = good.split()
+    random.Random(1).shuffle(shuffled)
+    rows = [(0, " ".join(vocabulary)), (1, " ".join(shuffled)), *[(i, good) for i in range(2, 30)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    weights = rules.log_ratios(docs.where("doc_id BETWEEN 2 AND 20"), docs)
+    assert weights.count() > 80_000
+    ratio = {r.doc_id: r.log_ratio for r in rules.apply_quality_rules(docs, weights).collect()}
+    assert ratio[0] < ratio[1] < ratio[2] == ratio[29]

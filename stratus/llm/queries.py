@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import bpe, byte_strings, contamination, passages, quality_rules, sharding, subword_classifier, toxicity
+from stratus.llm.centroids import group_vectors
 from stratus.llm.near_copies import group_near_copies
 from stratus.llm.training import held_out
 from stratus.sources.tables import read_table
@@ -98,3 +99,10 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return byte_strings.remove_repeated_strings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector of the embeddings: its cluster, squared distance, inertia, and digest of the centroid."""
+    return group_vectors(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus.llm import bpe, byte_strings, contamination, passages, quality_rules, sharding, subword_classifier, toxicity
 from stratus.llm.centroids import group_vectors
 from stratus.llm.near_copies import group_near_copies
+from stratus.llm.page_text import extract_text
 from stratus.llm.training import held_out
 from stratus.sources.tables import read_table
 
@@ -106,3 +107,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return group_vectors(read_table(spark, folder, "embeddings")).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its main text and how many characters that has."""
+    extracted = extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

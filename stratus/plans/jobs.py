@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +21,9 @@ from stratus.config import ensure_utc, new_work_dir, path_exists
 from stratus.functions.numeric import utc_date
 from stratus.operators import gold, maintenance, payload, quality, runs, serve
 from stratus.plans.refresh import refresh_serve_layer
-from stratus.schema import SILVER_SCHEMA
+from stratus.schema import SILVER_PREFIX, SILVER_SCHEMA, VARIABLES
 from stratus.sources import bronze, silver, tables
+from stratus.sources.gold_table import add_stored_measures, initialise_gold, load_files, read_gold, unusable_files
 from stratus.sources.store import (
     BUCKET,
     bucket_of,
@@ -31,7 +32,6 @@ from stratus.sources.store import (
     read_partitions,
     replace_partitions,
 )
-from stratus.streaming.publish_stream import initialise_gold, load_files, read_gold
 
 log = logging.getLogger("stratus.jobs")
 
@@ -57,28 +57,57 @@ def require_present(missing: DataFrame, layer: str, show: int = 50) -> None:
         raise GateError(f"{layer} is missing expected units: {absent.count()} in all, listed in {path}; first {listed}")
 
 
-def silver_table_units(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """Units already present in a Silver table written by these jobs."""
-    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("business_date", T.DateType())])
-    return read_or_empty(spark, silver_dir, schema).select(*UNIT).distinct()
+def silver_schema(variables: dict[str, tuple[str, ...]] = VARIABLES) -> T.StructType:
+    """Columns of a Silver table that carries the given variables."""
+    known = SILVER_SCHEMA.fieldNames()
+    more = [column for columns in variables.values() for column in columns if column not in known]
+    return T.StructType([
+        *SILVER_SCHEMA.fields, *[T.StructField(column, T.DoubleType()) for column in more], T.StructField("business_date", T.DateType())
+    ])
+
+
+def read_silver(
+    spark: SparkSession, silver_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+    variables: dict[str, tuple[str, ...]] = VARIABLES,
+) -> DataFrame:
+    """A Silver table written by these jobs, with each row's file key; empty before the first run.
+
+    Business dates are partitions, so a range of dates reads the files of those dates only. Files
+    written before a variable was added have it as null.
+    """
+    table = read_or_empty(spark, silver_dir, silver_schema(variables))
+    date = F.col("business_date")
+    table = table if first is None else table.where(date >= F.lit(first))
+    table = table if last is None else table.where(date <= F.lit(last))
+    return table.withColumn("file_key", runs.object_key(SILVER_PREFIX, F.col("location_id"), date, "parquet"))
 
 
 @dataclass
 class PrepareReport:
+    """Prepared rows, rejected documents, out-of-range readings, and counts taken while writing."""
+
     rows: DataFrame
     rejects: DataFrame
     range_violations: DataFrame
+    counts: dict[str, int]
 
 
 def prepare_into(
-    spark: SparkSession, folder: str, silver_dir: str, force: bool = False, check_gates: bool = True
+    spark: SparkSession,
+    folder: str,
+    silver_dir: str,
+    force: bool = False,
+    check_gates: bool = True,
+    units: DataFrame | None = None,
+    variables: dict[str, tuple[str, ...]] = VARIABLES,
 ) -> PrepareReport:
     """Prepares current Bronze documents into the Silver table at `silver_dir`.
 
     Gate first: expected units of the runs must be in Bronze. Units with Silver output (in
     the folder's silver_obs or in `silver_dir`) are skipped unless `force`, which replaces
-    them. Rows are written partitioned by business date; rejects and out-of-range counts
-    come back as reports. Gate after: expected units must then be in Silver.
+    them; `units` (location_id, business_date) limits the job to some. Rows are written partitioned by
+    business date; rejects and out-of-range counts come back as reports. Gate after: expected units
+    must then be in Silver. `variables` may carry more than the standard table.
     """
     ensure_utc(spark)
     catalog = tables.site_catalog(spark, folder)
@@ -89,42 +118,63 @@ def prepare_into(
         require_present(runs.missing_units(manifest, landings, known_silver), "bronze")
 
     current = bronze.bronze_current(landings)
+    if units is not None:
+        current = current.join(units.select(*UNIT).distinct(), UNIT, "left_semi")
     if not force:
-        done = silver.silver_units(known_silver).unionByName(silver_table_units(spark, silver_dir))
+        done = silver.silver_units(known_silver).unionByName(read_silver(spark, silver_dir).select(*UNIT).distinct())
         current = current.join(done, UNIT, "left_anti")
-    docs = bronze.with_bodies(current, landings)
-    judgement = materialize(payload.judged(docs))
-    rows = payload.silver_rows(payload.accepted_rows(judgement))
+    counted = Observation()
+    judged = payload.judged(bronze.with_bodies(current, landings), variables)
+    accepted = F.col("reason").isNull()
+    judgement = materialize(judged.observe(
+        counted,
+        F.count_if(F.col("doc_first") & accepted & F.col("kept")).alias("units_prepared"),
+        F.count_if(F.col("kept") & accepted).alias("rows_prepared"),
+        F.count_if(F.col("doc_first") & ~accepted).alias("units_rejected"),
+    ))
+    rows = payload.silver_rows(payload.accepted_rows(judgement), variables)
     if force:
-        replace_units(spark, rows, silver_dir)
+        replace_units(spark, rows, silver_dir, variables)
     else:
         time_ordered(rows).write.mode("append").partitionBy("business_date").parquet(silver_dir)
     report = PrepareReport(
         rows=rows,
         rejects=payload.rejected_documents(judgement).select("object_key", *UNIT, "reason"),
         range_violations=payload.range_violations(judgement.where(F.col("kept"))),
+        counts=counted.get,
     )
     if check_gates:
-        written = spark.read.parquet(silver_dir).select(
-            runs.object_key("wx_hourly_silver", F.col("location_id"), F.col("business_date"), "parquet")
-            .alias("file_key")
-        )
-        present = known_silver.select("file_key").unionByName(written)
+        present = known_silver.select("file_key").unionByName(read_silver(spark, silver_dir).select("file_key"))
         require_present(runs.missing_units(manifest, landings, present), "silver")
     return report
 
 
-def replace_units(spark: SparkSession, rows: DataFrame, silver_dir: str) -> None:
+def replace_units(
+    spark: SparkSession, rows: DataFrame, silver_dir: str, variables: dict[str, tuple[str, ...]] = VARIABLES
+) -> None:
     """Replaces the units present in `rows` in the Silver table: their date partitions are
     rewritten with the other units' rows kept and these units' rows replaced."""
     dates = rows.select("business_date").distinct()
-    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("business_date", T.DateType())])
-    existing = read_partitions(spark, silver_dir, schema, "business_date", dates)
+    existing = read_partitions(spark, silver_dir, silver_schema(variables), "business_date", dates)
     kept = existing.join(rows.select(*UNIT).distinct(), UNIT, "left_anti")
     merged = time_ordered(kept.unionByName(rows.select(*kept.columns)))
     replace_partitions(materialize(merged), silver_dir, "business_date", "location_id")
 
 
+def backfill_variable(
+    spark: SparkSession, folder: str, silver_dir: str, gold_dir: str, added: dict[str, tuple[str, ...]], granularity: str = "day"
+) -> PrepareReport:
+    """Adds newly collected variables to the Silver table and to the stored observations.
+
+    All current documents are prepared again with the `added` entries of the variable table, and the
+    stored rows of the same place and time take the new measures. Their other columns stay.
+    """
+    report = prepare_into(spark, folder, silver_dir, force=True, check_gates=False, variables=VARIABLES | added)
+    columns = [column for names in added.values() for column in names]
+    add_stored_measures(spark, gold_dir, report.rows, columns, granularity)
+    return report
+
+
 def time_ordered(rows: DataFrame) -> DataFrame:
     """Silver rows ordered by unit and time within each file (missing times last), so file
     statistics on timestamp let readers skip row groups. Rows of a date are brought together
@@ -134,11 +184,46 @@ def time_ordered(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class PublishReport:
+    """Files left out with the reason, row counts of the serve relations, and the health report."""
+
     files: DataFrame
     serve_counts: DataFrame
     quality: DataFrame
 
 
+def publish_files(
+    spark: SparkSession,
+    files: DataFrame,
+    catalog: DataFrame,
+    gold_dir: str,
+    catalog_dir: str,
+    serve_dir: str,
+    load_time,
+    as_of: dt.date,
+    granularity: str = "day",
+) -> PublishReport:
+    """Loads the new and changed Silver files of `files` into the Gold table at `gold_dir`.
+
+    The loaded locations are merged into the catalog table first. Only days that the files cover
+    are rewritten. The serve layer is then rebuilt and the health report is logged (it never
+    fails the job).
+    """
+    loaded = files.select("location_id").distinct()
+    # The given catalog seeds the table; later runs update it and keep its other locations.
+    known = spark.read.parquet(catalog_dir) if path_exists(spark, catalog_dir) else catalog
+    merged = maintenance.keyed_upsert(known, catalog.join(loaded, "location_id", "left_semi"), ["location_id"])
+    materialize(merged).write.mode("overwrite").parquet(catalog_dir)
+    load_files(spark, files, catalog, gold_dir, load_time, granularity)
+    current = gold.missing_as_null(read_gold(spark, gold_dir))
+    counts = refresh_serve_layer(spark, current, catalog, serve_dir)
+    health = quality.quality_metrics(current, as_of)
+    try:
+        log.info("gold health: %s", health.first().asDict())
+    except Exception as exc:
+        log.warning("gold health report failed: %s", exc)
+    return PublishReport(files=unusable_files(spark, gold_dir, catalog), serve_counts=counts, quality=health)
+
+
 def publish_into(
     spark: SparkSession,
     folder: str,
@@ -150,38 +235,19 @@ def publish_into(
     check_gates: bool = True,
     granularity: str = "day",
 ) -> PublishReport:
-    """Publishes the folder's Silver files into the Gold table at `gold_dir`.
+    """Publishes the folder's Silver files into the Gold table at `gold_dir`, as `publish_files` does.
 
-    Gate: expected Silver units must be present. The loaded locations are merged into the
-    catalog table; the Gold table (seeded from the folder's gold_obs on first use) gets
-    each eligible file's window replaced, rewriting only touched date buckets; ineligible
-    files come back with their reason. The serve layer is then rebuilt and the health
-    report is logged (it never fails the job).
+    Gate: expected Silver units must be present. The folder's gold_obs seeds the table on first use.
     """
     ensure_utc(spark)
     catalog = tables.site_catalog(spark, folder)
-    silver_rows = tables.silver_obs(spark, folder)
+    files = tables.silver_obs(spark, folder)
     if check_gates:
         manifest = runs.unit_manifest(tables.collect_runs(spark, folder), catalog)
-        require_present(runs.missing_units(manifest, tables.bronze_landings(spark, folder), silver_rows), "silver")
-    loaded = silver_rows.select("location_id").distinct()
-    # The folder's catalog seeds the table; later runs update it and keep its other locations.
-    known = spark.read.parquet(catalog_dir) if path_exists(spark, catalog_dir) else catalog
-    merged_catalog = maintenance.keyed_upsert(
-        known, catalog.join(loaded, "location_id", "left_semi"), ["location_id"]
-    )
-    materialize(merged_catalog).write.mode("overwrite").parquet(catalog_dir)
+        require_present(runs.missing_units(manifest, tables.bronze_landings(spark, folder), files), "silver")
     if not path_exists(spark, gold_dir):
         initialise_gold(gold.gold_state(tables.gold_obs(spark, folder), "stored"), gold_dir, granularity)
-    files = load_files(spark, silver_rows, catalog, gold_dir, load_time, granularity)
-    current = read_gold(spark, gold_dir)
-    counts = refresh_serve_layer(spark, gold.missing_as_null(current), catalog, serve_dir)
-    health = quality.quality_metrics(gold.missing_as_null(current), as_of)
-    try:
-        log.info("gold health: %s", health.first().asDict())
-    except Exception as exc:
-        log.warning("gold health report failed: %s", exc)
-    return PublishReport(files=files.where(F.col("reason").isNotNull()), serve_counts=counts, quality=health)
+    return publish_files(spark, files, catalog, gold_dir, catalog_dir, serve_dir, load_time, as_of, granularity)
 
 
 def write_gold_current(spark: SparkSession, folder: str, out_dir: str, granularity: str = "day") -> DataFrame:

@@ -94,9 +94,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition: str | None =
     writer.parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def earlier_batches(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+def earlier_batches(
+    spark: SparkSession, root: str, schema: T.StructType, batch_id: int, keep_number: bool = False
+) -> DataFrame:
     """Rows written by micro-batches before `batch_id` (a replayed batch ignores its own
-    earlier attempt)."""
+    earlier attempt), with the number of their batch on request."""
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    table = read_or_empty(spark, root, full)
-    return table.where(F.col("batch") < batch_id).drop("batch")
+    table = read_or_empty(spark, root, full).where(F.col("batch") < batch_id)
+    return table if keep_number else table.drop("batch")

@@ -1,10 +1,13 @@
 """Silver preparation from the stream of landed Bronze documents.
 
-Each micro-batch judges its landings exactly as batch preparation does. A unit is prepared
-once: from its earliest-landed accepted document, unless it already has a Silver file or
-an earlier batch prepared it. Rejected documents leave the unit open. Output and ledger
-are written per batch (batch=<id> folders), so a replayed batch rewrites its own output
-instead of adding to it.
+Files of landings may be read in any order, so the stream only sorts what arrives into folders by
+landing date. The documents are then prepared in steps that follow the landing dates. A step judges
+its landings exactly as batch preparation does. A unit is prepared once: from its earliest-landed
+accepted document, unless it already has a Silver file or an earlier step prepared it. Rejected
+documents leave the unit open.
+
+The steps are recorded before the first of them runs. A restart finishes the recorded steps, each of
+which writes its own folders anew, and only then looks at what has arrived since.
 """
 
 from __future__ import annotations
@@ -15,9 +18,15 @@ from pyspark.sql import types as T
 
 from stratus.functions.parsing import key_date, key_location
 from stratus.operators import payload
+from stratus.schema import SILVER_SCHEMA
 from stratus.sources.store import BUCKET, bucket_of, earlier_batches, materialize, read_or_empty, write_batch
 from stratus.streaming.common import file_stream, run_available
 
+DOCUMENTS_PER_STEP = 1_000_000
+_LANDING = ("landing_id", "object_key", "landed_at", "body")
+_ARRIVED = "landing_id long, object_key string, landed_at timestamp, body string, landed_on date, batch long"
+_STEP = "step long, first_day date, last_day date, first_arrival long, last_arrival long"
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("location_id", T.StringType()),
     T.StructField("business_date", T.DateType()),
@@ -33,7 +42,7 @@ def prepare_batch(
     root: str,
     granularity: str = "day",
 ) -> None:
-    """Prepares the open units of one micro-batch of landings; Silver rows are written
+    """Prepares the open units among the landings of one step; Silver rows are written
     partitioned by business-date bucket."""
     prepared_before = earlier_batches(spark, f"{root}/prepared", LEDGER_SCHEMA, batch_id)
     docs = landings.select(
@@ -65,6 +74,43 @@ def prepare_batch(
     write_batch(rejected, f"{root}/rejects", batch_id)
 
 
+def new_steps(spark: SparkSession, root: str, documents: int) -> list:
+    """Steps over everything that arrived since the last recorded ones, in the order of landing dates.
+
+    A step takes whole landing dates, and further ones while it holds fewer than `documents` documents.
+    """
+    before = read_or_empty(spark, f"{root}/steps", _STEP).agg(F.max("step").alias("step"), F.max("last_arrival").alias("arrival")).first()
+    arrived = read_or_empty(spark, f"{root}/landed", _ARRIVED).where(F.col("batch") > (-1 if before.arrival is None else before.arrival))
+    days = arrived.groupBy("landed_on").agg(F.count("*").alias("n"), F.min("batch").alias("first"), F.max("batch").alias("last"))
+    steps, size = [], documents
+    listed = days.orderBy("landed_on").collect()  # one row per landing date
+    arrivals = min((d["first"] for d in listed), default=None), max((d["last"] for d in listed), default=None)
+    for day in listed:
+        if size >= documents:
+            steps.append([(before.step or 0) + len(steps) + 1, day.landed_on, None, *arrivals])
+            size = 0
+        steps[-1][2] = day.landed_on
+        size += day.n
+    return steps
+
+
+def prepare_arrived(spark: SparkSession, silver_units: DataFrame, root: str, granularity: str, documents: int) -> None:
+    """Prepares all landings that arrived and were not prepared yet, step by step."""
+    while True:
+        finished = read_or_empty(spark, f"{root}/finished", "step long")
+        open_steps = read_or_empty(spark, f"{root}/steps", _STEP).join(finished, "step", "left_anti").orderBy("step").collect()
+        for step in open_steps:
+            arrived = read_or_empty(spark, f"{root}/landed", _ARRIVED).where(
+                F.col("landed_on").between(step.first_day, step.last_day) & F.col("batch").between(step.first_arrival, step.last_arrival)
+            )
+            prepare_batch(spark, arrived.select(*_LANDING), step.step, silver_units, root, granularity)
+            spark.createDataFrame([(step.step,)], "step long").write.mode("append").parquet(f"{root}/finished")
+        steps = new_steps(spark, root, documents)
+        if not steps:
+            return
+        spark.createDataFrame(steps, _STEP).coalesce(1).write.mode("append").parquet(f"{root}/steps")
+
+
 def prepare_silver_stream(
     spark: SparkSession,
     source: str,
@@ -72,23 +118,25 @@ def prepare_silver_stream(
     root: str,
     files_per_batch: int | None = None,
     granularity: str = "day",
+    documents_per_step: int = DOCUMENTS_PER_STEP,
 ) -> DataFrame:
-    """Runs the preparation stream over the landing files under `source` (oldest first)
+    """Runs the preparation stream over the landing files under `source`, in any file order,
     and returns every Silver row it has written under `root`."""
-    schema = spark.read.parquet(source).schema
-    stream = file_stream(spark, source, schema, files_per_batch)
-    run_available(
-        stream,
-        lambda df, batch_id: prepare_batch(spark, df, batch_id, silver_units, root, granularity),
-        f"{root}/checkpoint",
-        f"prepare_silver_stream_{abs(hash(root))}",
-    )
+    stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
+
+    def receive(rows: DataFrame, batch_id: int) -> None:
+        dated = rows.select(*_LANDING, F.to_date("landed_at").alias("landed_on"))
+        write_batch(dated.repartitionByRange("landed_on", "landing_id"), f"{root}/landed", batch_id, "landed_on")
+
+    run_available(stream, receive, f"{root}/checkpoint", f"prepare_silver_stream_{abs(hash(root))}")
+    prepare_arrived(spark, silver_units, root, granularity, documents_per_step)
     return silver_output(spark, root)
 
 
 def silver_output(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows written by the preparation stream, in Silver column order."""
-    return spark.read.parquet(f"{root}/silver").select(*payload.SILVER_ROW_COLUMNS)
+    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("business_date", T.DateType())])
+    return read_or_empty(spark, f"{root}/silver", schema).select(*payload.SILVER_ROW_COLUMNS)
 
 
 def rejects_output(spark: SparkSession, root: str) -> DataFrame:

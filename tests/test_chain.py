@@ -1,15 +1,45 @@
-"""The daily chain reports every stage and gates later stages on earlier ones."""
+"""The daily chain writes its tables stage by stage, stops at a failed gate and resumes."""
 
 from __future__ import annotations
 
 from stratus.plans import chain
+from stratus.sources.gold_table import read_gold
+from tests import folders
+from tests.folders import gold, landing, run, silver, temperatures, utc, write_folder
 
 
-def test_chain_reports_three_gated_stages(spark, medium):
-    report = {r.stage: r for r in chain.daily_run_chain(spark, medium).collect()}
-    assert list(report) == ["collect", "prepare", "publish"]
-    for earlier, later in [("collect", "prepare"), ("prepare", "publish")]:
-        if not report[earlier].passed:
-            assert not report[later].passed
-    if report["publish"].passed:
-        assert report["publish"].rows == report["prepare"].rows
+def report(table):
+    return {r.stage: (r.present, r.rows, r.passed) for r in table.collect()}
+
+
+def test_chain_publishes_resumes_and_uses_files_in_place(spark, scratch_dir):
+    given = {
+        "site_catalog": folders.catalog("a", "b", "c"),
+        "collect_runs": [run(3, "a,b"), run(4, "a,b")],
+        "silver_obs": silver("b", 3, [7.0, 8.0]) + silver("c", 3, [1.0]),
+        "gold_obs": gold("a", 3, [0.0, 0.0, 0.0]) + gold("a", 9, [5.0]),
+    }
+    out = f"{scratch_dir}/out"
+    folder = write_folder(spark, f"{scratch_dir}/one", **given)
+    args = dict(load_time=utc(30), granularity="month")
+    assert report(chain.run_chain(spark, folder, out, **args)) == {
+        "collect": (0, None, False), "prepare": (None, None, False), "publish": (None, None, False),
+    }
+    # The document of `a` lands; that of `b` is unreadable, but its file is in place already.
+    landed = [landing(1, "a", 3, [1.0, 2.0]), (2, folders.key("bronze", "b", 3), utc(4), "{")]
+    folder = write_folder(spark, f"{scratch_dir}/two", **given, bronze_landings=landed)
+    done = {"collect": (2, None, True), "prepare": (2, 2, True), "publish": (2, 4, True)}
+    assert report(chain.run_chain(spark, folder, out, **args)) == done
+    stored = {("a", 3, 0): 1.0, ("a", 3, 1): 2.0, ("a", 3, 2): 0.0, ("a", 9, 0): 5.0, ("b", 3, 0): 7.0, ("b", 3, 1): 8.0}
+    assert temperatures(read_gold(spark, f"{out}/gold")) == stored
+    assert spark.read.parquet(f"{out}/serve/daily_summary").count() == 3
+    # A repeated run finds every stage finished and changes nothing, whatever has landed since.
+    folder = write_folder(spark, f"{scratch_dir}/three", **given, bronze_landings=[landing(3, "a", 3, [9.0])])
+    assert report(chain.run_chain(spark, folder, out, **args)) == done
+    assert temperatures(read_gold(spark, f"{out}/gold")) == stored
+
+
+def test_chain_on_given_tables(spark, small):
+    got = {r.stage: r for r in chain.daily_run_chain(spark, small).collect()}
+    assert list(got) == ["collect", "prepare", "publish"]
+    assert all(got[b].passed <= got[a].passed for a, b in (("collect", "prepare"), ("prepare", "publish")))

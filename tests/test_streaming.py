@@ -12,6 +12,7 @@ from stratus.operators import gold, serve
 from stratus.plans import maintenance
 from stratus.sources import silver, tables
 from stratus.streaming import gold_stream, prepare_stream, publish_stream
+from tests.folders import SCHEMAS, landing, temperatures
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -83,6 +84,24 @@ def test_prepare_stream_prepares_each_unit_once_across_restart(spark, medium, sc
     assert rejects.where(F.col("reason").isNull()).count() == 0
 
 
+def test_landing_time_decides_not_file_order(spark, scratch_dir):
+    """Files arrive latest first and are read one by one; the earliest accepted document still counts."""
+    landed = [landing(1, "a", 1, [None, None]), landing(2, "a", 1, [2.0]), landing(3, "b", 1, [1.0]), landing(50, "a", 1, [9.0]), landing(60, "b", 1, [9.0])]
+    units = spark.createDataFrame([], "location_id string, business_date date")
+    results = []
+    for name, order in (("up", landed), ("down", landed[::-1])):
+        inbox, root = f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-out"
+        for row in order[:3]:
+            spark.createDataFrame([row], SCHEMAS["bronze_landings"]).coalesce(1).write.mode("append").parquet(inbox)
+        if name == "up":
+            prepare_stream.prepare_silver_stream(spark, inbox, units, root, 1, documents_per_step=1)
+        for row in order[3:]:
+            spark.createDataFrame([row], SCHEMAS["bronze_landings"]).coalesce(1).write.mode("append").parquet(inbox)
+        results.append(temperatures(prepare_stream.prepare_silver_stream(spark, inbox, units, root, 1, documents_per_step=1)))
+        assert [r.reason for r in prepare_stream.rejects_output(spark, root).collect()] == ["temperature_nulls"]
+    assert results == [{("a", 1, 0): 2.0, ("b", 1, 0): 1.0}] * 2
+
+
 def test_publish_stream_matches_batch_publish(spark, small, scratch_dir):
     silver_rows = tables.silver_obs(spark, small)
     catalog = tables.site_catalog(spark, small)

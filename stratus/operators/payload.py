@@ -7,7 +7,7 @@ need no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.parsing import parse_utc_time, to_double
@@ -212,6 +212,18 @@ def accepted_rows(judgement: DataFrame) -> DataFrame:
     return judgement.where(F.col("kept") & F.col("reason").isNull())
 
 
+def count_outcomes(judgement: DataFrame) -> tuple[DataFrame, Observation]:
+    """`judgement` with counters that fill while it is written: units and rows prepared, units rejected."""
+    counted = Observation()
+    accepted = F.col("reason").isNull()
+    return judgement.observe(
+        counted,
+        F.count_if(F.col("doc_first") & accepted & F.col("kept")).alias("units_prepared"),
+        F.count_if(F.col("kept") & accepted).alias("rows_prepared"),
+        F.count_if(F.col("doc_first") & ~accepted).alias("units_rejected"),
+    ), counted
+
+
 def rejects(docs: DataFrame) -> DataFrame:
     """Rejected documents among `docs` with the first applying reason."""
     return rejected_documents(judged(docs)).select("object_key", "location_id", "business_date", "reason")

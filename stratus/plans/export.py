@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import gold, serve
+from stratus.plans.refresh import RELATION_KEYS
+from stratus.schema import GOLD_COLUMNS
 from stratus.sources import tables
 
 
@@ -57,3 +59,24 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def register_tables(spark: SparkSession, gold_dir: str, serve_dir: str, database: str = "stratus") -> list[str]:
+    """Registers the stored observation table and serve relations in the session's catalog.
+
+    SQL users then read what the publishing jobs wrote, without computing anything again
+    (`SELECT ... FROM stratus.daily_summary`). Safe to repeat after every load: known tables are
+    refreshed. The observations are a view that leaves out the markers of emptied days.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    stored = {"observation_days": gold_dir} | {name: f"{serve_dir.rstrip('/')}/{name}" for name in RELATION_KEYS}
+    for name, path in stored.items():
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    spark.catalog.recoverPartitions(f"{database}.observation_days")
+    columns = ", ".join(f"`{c}`" for c in GOLD_COLUMNS)
+    days = f"SELECT {columns} FROM {database}.observation_days WHERE location_id IS NOT NULL"
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.hourly_observations AS {days}")
+    return ["hourly_observations", *RELATION_KEYS]

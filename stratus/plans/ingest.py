@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.config import ensure_utc
+from stratus.config import ensure_utc, new_work_dir
 from stratus.operators import backfill, gold, payload, runs
 from stratus.schema import VARIABLES
 from stratus.sources import archive, bronze, silver, tables
 from stratus.sources.bronze import parse_documents
+from stratus.sources.store import materialize
 
 # Default business-date range of the Silver scan: the whole observation period.
 SCAN_FIRST = dt.date(2020, 1, 1)
@@ -177,9 +178,20 @@ def landing_latency(spark: SparkSession, folder: str) -> DataFrame:
     return runs.landing_latency(bronze.bronze_current(tables.bronze_landings(spark, folder)))
 
 
-def collect_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The Bronze document of every expected unit, replayed from the archive's recorded replies."""
+def collect_into(spark: SparkSession, folder: str, bronze_dir: str, fetched_at: str | None = None) -> DataFrame:
+    """Writes the Bronze document of every expected unit, replayed from the archive's recorded replies.
+
+    Returns one row per unit: the document as stored, or the reason why there is none.
+    """
     ensure_utc(spark)
     catalog = tables.site_catalog(spark, folder)
     manifest = runs.unit_manifest(tables.collect_runs(spark, folder), catalog)
-    return archive.collect_replies(manifest, catalog, tables.read_table(spark, folder, "archive_replies"))
+    replies = tables.read_table(spark, folder, "archive_replies")
+    collected = materialize(archive.collect_replies(manifest, catalog, replies, fetched_at))
+    stored = archive.write_bronze(collected, bronze_dir).select("bronze_key", "body")
+    return collected.drop("body").join(stored, "bronze_key", "left").select(*collected.columns)
+
+
+def collect_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze document of every expected unit, written into a fresh folder."""
+    return collect_into(spark, folder, new_work_dir(spark, "bronze"))

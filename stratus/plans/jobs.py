@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,15 +123,8 @@ def prepare_into(
     if not force:
         done = silver.silver_units(known_silver).unionByName(read_silver(spark, silver_dir).select(*UNIT).distinct())
         current = current.join(done, UNIT, "left_anti")
-    counted = Observation()
-    judged = payload.judged(bronze.with_bodies(current, landings), variables)
-    accepted = F.col("reason").isNull()
-    judgement = materialize(judged.observe(
-        counted,
-        F.count_if(F.col("doc_first") & accepted & F.col("kept")).alias("units_prepared"),
-        F.count_if(F.col("kept") & accepted).alias("rows_prepared"),
-        F.count_if(F.col("doc_first") & ~accepted).alias("units_rejected"),
-    ))
+    judged, counted = payload.count_outcomes(payload.judged(bronze.with_bodies(current, landings), variables))
+    judgement = materialize(judged)
     rows = payload.silver_rows(payload.accepted_rows(judgement), variables)
     if force:
         replace_units(spark, rows, silver_dir, variables)

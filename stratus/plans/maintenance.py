@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.config import ensure_utc, new_work_dir
-from stratus.operators import gold, maintenance, publish, serve
+from stratus.operators import gold, maintenance, payload, publish, serve
 from stratus.plans import ingest
-from stratus.plans.refresh import RELATION_KEYS, refresh_serve_layer
+from stratus.plans.refresh import refresh_serve_layer
 from stratus.sources import tables
+from stratus.sources.store import materialize
 
 # Default parameters: the load-time cutoff separating the stored state from later loads,
 # and the load time stamped on published rows.
@@ -75,36 +76,17 @@ def serve_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_serve_layer(spark, state, tables.site_catalog(spark, folder), new_work_dir(spark, "serve"))
 
 
-def _metric(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Counters of one preparation-and-publish run over the folder's tables."""
-    ensure_utc(spark)
-    prepared = ingest.prepare_silver(spark, folder)
-    catalog = tables.site_catalog(spark, folder)
-    silver = tables.silver_obs(spark, folder)
-    eligible = publish.judged_files(silver, catalog).where(F.col("reason").isNull()).select("file_key")
-    state = gold.gold_state(_daily_input(spark, folder))
-    daily = serve.daily_summary(state, catalog)
-    relations = {
-        "daily_summary": daily,
-        "monthly_summary": serve.monthly_summary(daily),
-        "heatwave_periods": serve.heatwave_periods(daily),
-        "heavy_rain_events": serve.heavy_rain_events(daily),
-        "climate_volatility": serve.climate_volatility(daily),
-        "city_comparison": serve.city_comparison(daily),
-    }
-    parts = [
-        _metric("units_prepared", prepared.select("location_id", "business_date").distinct()),
-        _metric("rows_prepared", prepared),
-        _metric("units_rejected", ingest.prepare_rejects(spark, folder)),
-        _metric("rows_published", silver.join(eligible, "file_key", "left_semi")),
-    ]
-    parts += [_metric(f"rows_{name}", relations[name]) for name in RELATION_KEYS]
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    """Counters of one preparation-and-publish run over the folder's tables.
 
+    They are taken while the run writes: the documents are judged once, and the stored observations
+    are reduced once, for the serve relations.
+    """
+    ensure_utc(spark)
+    judged, counted = payload.count_outcomes(payload.judged(ingest.pending_documents(spark, folder)))
+    materialize(judged)
+    files = publish.judged_files(tables.silver_obs(spark, folder), tables.site_catalog(spark, folder))
+    published = files.where("reason IS NULL").agg(F.sum("silver_rows")).first()[0] or 0
+    counters = spark.createDataFrame([*counted.get.items(), ("rows_published", published)], "metric string, value bigint")
+    served = serve_refresh(spark, folder)
+    return counters.unionByName(served.select(F.concat(F.lit("rows_"), "relation").alias("metric"), F.col("row_count").alias("value")))

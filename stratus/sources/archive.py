@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.schema import RAW_VARIABLES
-from stratus.sources.store import materialize, read_partitions, replace_partitions
+from stratus.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, RAW_VARIABLES
+from stratus.sources.store import materialize, read_or_empty, read_partitions, replace_partitions
 
 # Request settings of the archive: attempts per unit, first backoff (doubling), pause after success.
 MAX_ATTEMPTS = 5
@@ -33,17 +33,6 @@ DATASET = "wx_hourly_archive"
 
 Transport = Callable[[float, float, str, list[str]], dict]
 
-FETCH_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("location_id", T.StringType()),
-    T.StructField("business_date", T.DateType()),
-    T.StructField("bronze_key", T.StringType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("attempts", T.IntegerType()),
-])
-
-
 def fetch_with_retries(
     transport: Transport,
     latitude: float,
@@ -66,22 +55,36 @@ def fetch_with_retries(
     return None, error, attempts
 
 
-def envelope(location: dict, business_date: str, response: dict, run_id: str, fetched_at: str) -> str:
-    """The Bronze document of one unit: compact JSON with sorted keys."""
-    doc = {
-        "location": location,
-        "business_date": business_date,
-        "source": SOURCE_NAME,
-        "response": response,
-        "_ingest_metadata": {
-            "run_id": run_id,
-            "dataset": DATASET,
-            "location_id": location["id"],
-            "business_date": business_date,
-            "fetched_at": fetched_at,
-        },
-    }
-    return json.dumps(doc, sort_keys=True, separators=(",", ":"))
+_ANSWERS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("bronze_key", T.StringType()),
+    T.StructField("response", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("attempts", T.IntegerType()),
+    T.StructField("fetched_at", T.StringType()),
+    T.StructField("business_date", T.DateType()),
+    *CATALOG_SCHEMA.fields,
+])
+
+
+def enveloped(answers: DataFrame) -> DataFrame:
+    """The Bronze documents of answered units: compact JSON with sorted keys at every level.
+
+    `answers` has the unit, its catalog attributes, the archive's `response` text and `fetched_at`
+    (both may be null). Values keep their meaning; numbers may be written differently (1 for 1.0).
+    """
+    date = F.date_format("business_date", "yyyy-MM-dd").alias("business_date")
+    origin = F.struct(date, F.lit(DATASET).alias("dataset"), "fetched_at", "location_id", "run_id").alias("_ingest_metadata")
+    location = F.struct("country", "elevation", F.col("location_id").alias("id"), "latitude", "longitude", "name", "timezone").alias("location")
+    document = F.struct(origin, date, location, F.try_parse_json("response").alias("response"), F.lit(SOURCE_NAME).alias("source"))
+    body = F.when(F.col("response").isNotNull(), F.to_json(document, {"ignoreNullFields": "false"})).alias("body")
+    return answers.select("run_id", "location_id", "business_date", "bronze_key", body, "error", F.col("attempts").cast("int"))
+
+
+def _units(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each expected unit once, for the first run that expects it, with its catalog attributes."""
+    wanted = manifest.groupBy("location_id", "business_date", "bronze_key").agg(F.min("run_id").alias("run_id"))
+    return wanted.join(catalog.select(*CATALOG_COLUMNS), "location_id")
 
 
 def fetch_units(
@@ -97,49 +100,32 @@ def fetch_units(
     """Fetches every unit of `manifest` (run_id, location_id, business_date, bronze_key) and
     returns one row per unit with its document body or error. A unit that several runs expect
     is fetched once, for the first of them."""
-    wanted = manifest.groupBy("location_id", "business_date", "bronze_key").agg(F.min("run_id").alias("run_id"))
-    units = wanted.join(
-        catalog.select("location_id", "name", "latitude", "longitude", "timezone", "country", "elevation"),
-        "location_id",
-    ).select(
-        "run_id", "location_id", F.date_format("business_date", "yyyy-MM-dd").alias("day"), "bronze_key",
-        "name", "latitude", "longitude", "timezone", "country", "elevation",
-    )
+    units = _units(manifest, catalog)
     now = clock or (lambda: time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()))
-    variables = list(RAW_VARIABLES)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
+            answers = []
+            for unit in batch.itertuples(index=False):
                 response, error, used = fetch_with_retries(
-                    transport, r.latitude, r.longitude, r.day, variables, backoff=backoff, sleep=sleep
+                    transport, unit.latitude, unit.longitude, str(unit.business_date), list(RAW_VARIABLES), backoff=backoff, sleep=sleep
                 )
-                body = None
                 if response is not None:
-                    location = {
-                        "id": r.location_id, "name": r.name, "latitude": r.latitude, "longitude": r.longitude,
-                        "timezone": r.timezone, "country": None if pd.isna(r.country) else r.country,
-                        "elevation": None if pd.isna(r.elevation) else r.elevation,
-                    }
-                    body = envelope(location, r.day, response, r.run_id, now())
                     sleep(pause)
-                out.append({
-                    "run_id": r.run_id, "location_id": r.location_id,
-                    "business_date": pd.Timestamp(r.day).date(), "bronze_key": r.bronze_key,
-                    "body": body, "error": error, "attempts": used,
-                })
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
+                answers.append((None if response is None else json.dumps(response), error, used, now()))
+            added = pd.DataFrame(answers, columns=["response", "error", "attempts", "fetched_at"], index=batch.index)
+            yield pd.concat([batch, added], axis=1)[_ANSWERS.fieldNames()]
 
-    return units.repartition(concurrency).mapInPandas(fetch, FETCH_SCHEMA)
+    return enveloped(units.repartition(concurrency).mapInPandas(fetch, _ANSWERS))
 
 
-def collect_replies(manifest: DataFrame, catalog: DataFrame, replies: DataFrame) -> DataFrame:
+def collect_replies(manifest: DataFrame, catalog: DataFrame, replies: DataFrame, fetched_at: str | None = None) -> DataFrame:
     """Bronze documents of every unit of `manifest`, from recorded archive replies.
 
     `replies` has one row per request (location_id, request_date, attempt, status, body). A unit
     takes its first reply with status 200 and a whole JSON object within MAX_ATTEMPTS requests;
-    otherwise its body is null and `error` says what the last request gave.
+    otherwise its body is null and `error` says what the last request gave. The replies do not say
+    when they were fetched; `fetched_at` is written into the documents if it is known.
     """
     tried = replies.where(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn("business_date", F.to_date("request_date"))
     good = (F.col("status") == 200) & F.json_object_keys("body").isNotNull() & F.get_json_object("body", "$.hourly").isNotNull()
@@ -148,30 +134,12 @@ def collect_replies(manifest: DataFrame, catalog: DataFrame, replies: DataFrame)
         F.coalesce(F.min(F.when(good, F.col("attempt"))), F.max("attempt")).alias("attempts"),
         F.max_by(F.coalesce(F.col("status").cast("string"), F.lit("no reply")), "attempt").alias("last"),
     )
-    wanted = manifest.groupBy("location_id", "business_date", "bronze_key").agg(F.min("run_id").alias("run_id"))
-    units = wanted.join(catalog, "location_id").join(answers, ["location_id", "business_date"], "left")
-
-    def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = batch[["run_id", "location_id", "business_date", "bronze_key"]].copy()
-            out["body"] = [
-                None
-                if r.response is None
-                else envelope(
-                    {
-                        "id": r.location_id, "name": r.name, "latitude": r.latitude, "longitude": r.longitude,
-                        "timezone": r.timezone, "country": r.country,
-                        "elevation": None if pd.isna(r.elevation) else r.elevation,
-                    },
-                    str(r.business_date), json.loads(r.response), r.run_id, f"{r.business_date}T23:59:59",
-                )
-                for r in batch.itertuples(index=False)
-            ]
-            out["error"] = [None if r.response is not None else r.last or "no request" for r in batch.itertuples(index=False)]
-            out["attempts"] = batch["attempts"].fillna(0).astype("int32")
-            yield out[FETCH_SCHEMA.fieldNames()]
-
-    return units.mapInPandas(wrap, FETCH_SCHEMA)
+    units = _units(manifest, catalog).join(answers, ["location_id", "business_date"], "left")
+    return enveloped(units.withColumns({
+        "error": F.when(F.col("response").isNull(), F.coalesce("last", F.lit("no request"))),
+        "attempts": F.coalesce("attempts", F.lit(0)),
+        "fetched_at": F.lit(fetched_at).cast("string"),
+    }))
 
 
 def write_bronze(fetched: DataFrame, path: str) -> DataFrame:
@@ -194,4 +162,4 @@ def write_bronze(fetched: DataFrame, path: str) -> DataFrame:
     )
     merged = materialize(kept.unionByName(docs))
     replace_partitions(merged, path, "business_date", "bronze_key")
-    return spark.read.parquet(path)
+    return read_or_empty(spark, path, schema)

@@ -19,7 +19,7 @@ from stratus.config import path_exists
 from stratus.functions.numeric import utc_date
 from stratus.operators import gold, serve
 from stratus.schema import GOLD_COLUMNS
-from stratus.sources.store import BUCKET, bucket_of, materialize, present_rows, read_partitions, replace_partitions
+from stratus.sources.store import BUCKET, bucket_of, materialize, present_rows, read_or_empty, read_partitions, replace_partitions
 from stratus.streaming.common import file_stream, run_available
 
 
@@ -47,10 +47,10 @@ def maintain(
     date_of: Callable[[DataFrame], F.Column],
     name: str,
     granularity: str = "day",
-) -> str:
+) -> DataFrame:
     """Runs the stream to completion. `relation` maps current rows (NaN as null) of the
     touched buckets to relation rows; `date_of` gives a relation row's UTC date. Returns
-    the relation's path."""
+    the relation, which is empty before anything has arrived."""
     state_dir, out_dir = f"{root}/state", f"{root}/relation"
     fields = [f for f in stream.schema.fields if f.name in GOLD_COLUMNS]
     state_schema = T.StructType([*fields, T.StructField(BUCKET, T.DateType())])
@@ -63,7 +63,8 @@ def maintain(
         replace_partitions(materialize(dated), out_dir, BUCKET, "location_id", touched)
 
     run_available(stream, batch, f"{root}/checkpoint", name)
-    return out_dir
+    empty = relation(spark.createDataFrame([], T.StructType(fields)))
+    return present_rows(read_or_empty(spark, out_dir, empty.schema))
 
 
 def daily_summary_stream(
@@ -72,11 +73,10 @@ def daily_summary_stream(
     """Daily summary kept current from a stream of stored-observation files; the state keeps
     only the columns the summary reads."""
     stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch).select(*serve.DAILY_INPUT)
-    out = maintain(
+    return maintain(
         spark, stream, root, lambda current: serve.daily_summary(current, catalog),
         lambda df: df["date"], f"daily_summary_stream_{abs(hash(root))}", granularity,
-    )
-    return present_rows(spark.read.parquet(out)).select(*serve.DAILY_COLUMNS)
+    ).select(*serve.DAILY_COLUMNS)
 
 
 def extreme_events_stream(
@@ -85,11 +85,10 @@ def extreme_events_stream(
     """Extreme events kept current (raised and withdrawn) from a stream of stored-observation
     files; the state keeps only the columns the events read."""
     stream = file_stream(spark, source, _schema_of(spark, source), files_per_batch).select(*serve.EXTREME_INPUT)
-    out = maintain(
+    return maintain(
         spark, stream, root, lambda current: serve.extreme_events(current, catalog),
         lambda df: utc_date(df["timestamp"]), f"extreme_events_stream_{abs(hash(root))}", granularity,
-    )
-    return present_rows(spark.read.parquet(out)).select(*serve.EXTREME_COLUMNS)
+    ).select(*serve.EXTREME_COLUMNS)
 
 
 def _schema_of(spark: SparkSession, source: str) -> T.StructType:

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import runs
-from stratus.plans import ingest, jobs, maintenance, serve
+from stratus.plans import export, ingest, jobs, maintenance, serve
 from stratus.sources import tables
+from tests import folders
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -85,3 +86,18 @@ def test_views_for_sql_users(spark, small):
     register_views(spark, small)
     assert "daily_summary" in names
     assert spark.sql("SELECT count(*) AS n FROM daily_summary").first().n == serve.daily_summary(spark, small).count()
+
+
+def test_stored_tables_for_sql_users(spark, scratch_dir):
+    """Tables keep answering from what was stored, and follow later loads."""
+    stored = folders.gold("a", 1, [1.0, 2.0])
+    for days, n in (([1], 2), ([1, 2], 3)):
+        files = [row for day in days for row in folders.silver("a", day, [5.0])]
+        folder = folders.write_folder(spark, f"{scratch_dir}/in{n}", site_catalog=folders.catalog("a"), gold_obs=stored, silver_obs=files)
+        out = [f"{scratch_dir}/{part}" for part in ("gold", "catalog", "serve")]
+        jobs.publish_into(spark, folder, *out, folders.utc(30), folders.utc(30).date())
+        names = export.register_tables(spark, out[0], out[2], "stored_weather")
+        assert {"hourly_observations", "daily_summary"} <= set(names)
+        assert spark.sql("SELECT count(*) AS n FROM stored_weather.hourly_observations").first().n == n
+        assert spark.sql("SELECT max(max_temp_c) AS t FROM stored_weather.daily_summary").first().t == 5.0
+        assert spark.table("stored_weather.daily_summary").count() == len(days)

@@ -7,21 +7,30 @@ probability among trusted texts over that in the corpus. A text's score is the m
 words and endings plus that of its pairs. Text like the trusted texts scores about zero or more,
 text unlike them far below.
 
-N-grams are told apart by 64-bit hashes, and their weights are a table that grows with the corpus.
+N-grams are counted by hash in two tables, one for words and endings and one for pairs. Their width
+follows from the number of words in the corpus, with its square root, as vocabularies do. Counts are
+added up in each task before they are shuffled. The weights, under three bytes each, then go to every
+task, so that the n-grams of a text are weighed where they are read and only its sums leave the task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.columns import broadcast_few, pack, pick, unpack
+from stratus.sources.store import materialize
 
 ENDING = 3
 SMOOTHING = 5.0  # n-grams with little evidence weigh next to nothing
 WEIGHT_UNITS = 1000  # weights are whole thousandths, so sums do not depend on their order
+WIDTH_PER_ROOT = 256  # counts in a table, per square root of the corpus's words, rounded up to a power of two
+CHUNK = 64  # neighbouring weights that share a row
+BROADCAST_WEIGHTS = 1 << 28  # some 700 MB, of a corpus of 100 billion words; beyond it, n-grams are shuffled to them
 LEAST_RATIO = -0.5
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -66,45 +75,62 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def ngrams(word: Column) -> Column:
-    """The hashed n-grams of a text: its words, their endings, and pairs of neighbours, which are odd numbers."""
-    single = lambda kind, w: F.xxhash64(F.lit(kind), w).bitwiseAND(F.lit(-2))
-    return F.concat(
-        F.transform(word, lambda w: single(0, w)),
-        F.transform(word, lambda w: single(1, F.right(w, F.lit(ENDING)))),
-        F.transform(F.slice(word, F.lit(2), F.greatest(F.size(word) - 1, F.lit(0))), lambda w, i: F.xxhash64(F.get(word, i), w).bitwiseOR(F.lit(1))),
-    )
+def _singles(word: Column, width: int) -> Column:
+    """The places in the tables of each word and each ending."""
+    place = lambda kind, w: F.pmod(F.xxhash64(F.lit(kind), w), F.lit(width)).cast("int")
+    return F.concat(F.transform(word, lambda w: place(0, w)), F.transform(word, lambda w: place(1, F.right(w, F.lit(ENDING)))))
 
 
-def _exploded(texts: DataFrame, *keep: str) -> DataFrame:
-    return texts.select(*keep, let(words(F.col("text")), ngrams).alias("grams")).select(*keep, F.explode("grams").alias("gram"))
+def _pairs(word: Column, width: int) -> Column:
+    """The places in the tables of all pairs of neighbours."""
+    rest = F.slice(word, F.lit(2), F.greatest(F.size(word) - 1, F.lit(0)))
+    return F.transform(rest, lambda w, i: (F.pmod(F.xxhash64(F.get(word, i), w), F.lit(width)) + width).cast("int"))
 
 
-def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> DataFrame:
-    """(gram, weight): one row per n-gram whose weight is not 0, in thousandths, from the whole of both tables.
+def _places(word: Column, width: int) -> Column:
+    return F.concat(_singles(word, width), _pairs(word, width))
 
-    There are no rows if either table has no words.
-    """
-    t, c = (_exploded(pick(x, text=text)).groupBy("gram").agg(F.count("*").alias(n)) for x, n in ((trusted, "t"), (corpus, "c")))
-    counts = c.join(t, "gram", "full").select("gram", *[F.coalesce(n, F.lit(0)).alias(n) for n in "tc"]).checkpoint()
-    n_t, n_c = counts.agg(F.sum("t"), F.sum("c")).first()
-    if not n_t or not n_c:
-        return counts.select("gram", F.lit(0).alias("weight")).limit(0)
-    ratio = F.log((F.col("t") + SMOOTHING) / (n_t / n_c * F.col("c") + SMOOTHING))
-    return counts.select("gram", F.round(WEIGHT_UNITS * ratio).cast("int").alias("weight")).where("weight <> 0")
 
+@dataclass
+class Weights:
+    """Log-probability ratios by place, in thousandths: words and endings first, then pairs."""
+
+    width: int
+    table: DataFrame  # (chunk, ws): the weights of CHUNK neighbouring places
+
+    def scores(self, texts: DataFrame) -> DataFrame:
+        """(text_key, log_ratio) of every text with words, from (text_key, text). Copies of a text change no mean."""
+        places = let(words(F.col("text")), lambda w: _places(w, self.width))
+        listed = texts.select("text_key", F.explode(places).alias("place")).withColumn("chunk", F.expr(f"place DIV {CHUNK}"))
+        table = F.broadcast(self.table) if 2 * self.width <= BROADCAST_WEIGHTS else self.table
+        weighed = listed.join(table, "chunk", "left").select("text_key", (F.col("place") >= self.width).alias("pair"), F.coalesce(F.get("ws", F.col("place") % CHUNK).cast("long"), F.lit(0)).alias("w"))
+        total = lambda value, kind: F.sum(F.when(kind, value).otherwise(F.lit(0)))
+        mean = lambda kind: total(F.col("w"), kind) / F.greatest(total(F.lit(1), kind), F.lit(1)) / WEIGHT_UNITS
+        return weighed.groupBy("text_key").agg((mean(~F.col("pair")) + mean(F.col("pair"))).alias("log_ratio"))
 
-def _scores(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """(text_key, log_ratio) per distinct text with words. Copies of a text change no mean."""
-    grams = _exploded(texts, "text_key").groupBy("text_key", "gram").agg(F.count("*").alias("n"))
-    pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
-    weighed = grams.join(weights, "gram", "left").withColumn("sum", F.col("n") * F.coalesce("weight", F.lit(0)))
-    total = lambda value, kind: F.sum(F.when(kind, F.col(value)).otherwise(F.lit(0)))
-    mean = lambda kind: total("sum", kind) / F.greatest(total("n", kind), F.lit(1)) / WEIGHT_UNITS
-    return weighed.groupBy("text_key").agg((mean(~pair) + mean(pair)).alias("log_ratio"))
+
+def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> Weights:
+    """Weights from the whole of both tables; all are 0 if either has no words."""
+    n_words = pick(corpus, text=text).agg(F.sum(F.size(words(F.col("text"))))).first()[0] or 0
+    width = 1 << math.ceil(math.log2(WIDTH_PER_ROOT * math.sqrt(n_words + 1)))
+
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        places = let(words(F.col("text")), lambda w: _places(w, width))
+        return pick(texts, text=text).select(F.explode(places).alias("place")).groupBy("place").agg(F.count("*").alias(name))
+
+    both = counted(corpus, "c").join(counted(trusted, "t"), "place", "full")
+    counts = materialize(both.select("place", *[F.coalesce(n, F.lit(0)).alias(n) for n in "tc"]))
+    n_t, n_c = counts.agg(F.sum("t"), F.sum("c")).first()
+    ratio = F.log((F.col("t") + SMOOTHING) / ((n_t or 0) / (n_c or 1) * F.col("c") + SMOOTHING)) if n_t and n_c else F.lit(0.0)
+    weight = F.round(WEIGHT_UNITS * ratio).cast("smallint")
+    # A chunk keeps its entries by position; places without any count weigh nothing.
+    entries = F.map_from_entries(F.collect_list(F.struct((F.col("place") % CHUNK).alias("at"), weight.alias("w"))))
+    chunks = counts.groupBy(F.expr(f"place DIV {CHUNK}").alias("chunk")).agg(entries.alias("m"))
+    listed = F.transform(F.sequence(F.lit(0), F.lit(CHUNK - 1)), lambda at: F.coalesce(F.element_at("m", at), F.lit(0).cast("smallint")))
+    return Weights(width, materialize(chunks.select("chunk", listed.alias("ws"))))
 
 
-def apply_quality_rules(docs: DataFrame, weights: DataFrame, text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, weights: Weights, text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
     """`docs` with the measures of each text and `kept`.
 
     `n_words`, `word_chars` (characters in words), `n_symbols` (of `#*$%&|<>`), `n_dup_lines`,
@@ -128,7 +154,7 @@ def apply_quality_rules(docs: DataFrame, weights: DataFrame, text: str = "text",
             ),
         ),
     ).select("text", "rest", "text_key", "m.*")
-    scores = broadcast_few(_scores(packed.select("text_key", "text"), weights).checkpoint())
+    scores = broadcast_few(materialize(weights.scores(packed.select("text_key", "text"))))
     measured = measured.join(scores, "text_key", "left").withColumn("log_ratio", F.coalesce("log_ratio", F.lit(0.0)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= least_ratio))

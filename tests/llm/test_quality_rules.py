@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -44,11 +45,38 @@ def test_ratio_tells_junk_from_text(spark):
     weights = rules.log_ratios(rules.trusted_texts(docs, labels), docs)
     kept = {r.doc_id for r in rules.apply_quality_rules(docs, weights).where("kept").collect()}
     assert kept == set(range(40))
-    assert rules.log_ratios(docs.limit(0), docs).count() == 0
+    nothing = rules.log_ratios(docs.limit(0), docs).table.collect()
+    assert not any(w for r in nothing for w in r.ws)
+
+
+def exact_ratios(trusted, corpus):
+    """Each text's ratio with a count for every n-gram of its own."""
+
+    def grams(text):
+        words = text.split()
+        return [*words, *[("end", w[-3:]) for w in words]], list(zip(words, words[1:]))
+
+    t, c = (Counter(g for text in texts for part in grams(text) for g in part) for texts in (trusted, corpus))
+    share = t.total() / c.total()
+    weight = {g: round(1000 * math.log((t[g] + 5) / (share * c[g] + 5))) for g in c}
+    return [sum(sum(weight[g] for g in part) / max(1, len(part)) for part in grams(text)) / 1000 for text in corpus]
+
+
+def test_ratio_is_that_of_separate_counts(spark, monkeypatch):
+    """Made-up texts. With wide tables hardly any n-grams share a count, and none of them all do."""
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.choice('abc')}{int(rng.expovariate(0.1))}" for _ in range(60)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = exact_ratios(texts[:20], texts)
+    for width, error in ((1 << 16, 0.002), (256, 0.1)):
+        monkeypatch.setattr(rules, "WIDTH_PER_ROOT", width)
+        weights = rules.log_ratios(docs.where("doc_id < 20"), docs)
+        got = {r.doc_id: r.log_ratio for r in rules.apply_quality_rules(docs, weights).collect()}
+        assert all(abs(got[i] - ratio) < error for i, ratio in enumerate(want))
 
 
 def test_ratio_reads_every_word_and_their_order(spark):
-    """Made-up texts: 40,000 different words keep weights of their own, and shuffled words score lower."""
+    """Made-up texts: the tables grow with 40,000 different words, and shuffled words score lower."""
     vocabulary = [f"{i:05d}" for i in range(40_000)]
     good = " ".join(f"g{i}" for i in range(60))
     shuffled = good.split()
@@ -56,6 +84,7 @@ def test_ratio_reads_every_word_and_their_order(spark):
     rows = [(0, " ".join(vocabulary)), (1, " ".join(shuffled)), *[(i, good) for i in range(2, 30)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     weights = rules.log_ratios(docs.where("doc_id BETWEEN 2 AND 20"), docs)
-    assert weights.count() > 80_000
+    assert 2 * weights.width > 80_000 and weights.width > rules.log_ratios(docs.limit(1), docs.where("doc_id > 1")).width
+    assert sum(w != 0 for r in weights.table.collect() for w in r.ws) > 50_000
     ratio = {r.doc_id: r.log_ratio for r in rules.apply_quality_rules(docs, weights).collect()}
     assert ratio[0] < ratio[1] < ratio[2] == ratio[29]

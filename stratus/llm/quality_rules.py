@@ -8,7 +8,7 @@ words and endings plus that of its pairs. Text like the trusted texts scores abo
 text unlike them far below.
 
 N-grams are counted by hash in two tables, one for words and endings and one for pairs. Their width
-follows from the number of words in the corpus, with its square root, as vocabularies do. Counts are
+grows with the square root of the corpus's size, much as vocabularies do. Counts are
 added up in each task before they are shuffled. The weights, under three bytes each, then go to every
 task, so that the n-grams of a text are weighed where they are read and only its sums leave the task.
 """
@@ -28,7 +28,7 @@ from stratus.sources.store import materialize
 ENDING = 3
 SMOOTHING = 5.0  # n-grams with little evidence weigh next to nothing
 WEIGHT_UNITS = 1000  # weights are whole thousandths, so sums do not depend on their order
-WIDTH_PER_ROOT = 256  # counts in a table, per square root of the corpus's words, rounded up to a power of two
+WIDTH_PER_ROOT = 25  # counts in a table, per square root of the corpus's bytes, rounded up to a power of two
 CHUNK = 64  # neighbouring weights that share a row
 BROADCAST_WEIGHTS = 1 << 28  # some 700 MB, of a corpus of 100 billion words; beyond it, n-grams are shuffled to them
 LEAST_RATIO = -0.5
@@ -36,6 +36,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 TRUSTED_TEXTS = 20_000
 
+SPACES = " \t\n\v\f\r"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -62,10 +63,11 @@ def repeated_words(word: Column) -> Column:
         steps = let(starts, lambda p: F.transform(p, lambda a, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - a, F.lit(3)))))
         return F.aggregate(steps, F.lit(0), lambda a, n: a + n)
 
-    keys = F.transform(
-        F.slice(word, F.lit(1), F.greatest(F.size(word) - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get(word, i + 1), F.get(word, i + 2)),
-    )
+    def windows(h: Column) -> Column:
+        starts = F.slice(h, F.lit(1), F.greatest(F.size(h) - 2, F.lit(0)))
+        return F.transform(starts, lambda w, i: F.xxhash64(w, F.get(h, i + 1), F.get(h, i + 2)))
+
+    keys = let(F.transform(word, lambda w: F.xxhash64(w)), windows)
     return let(keys, lambda k: F.when(F.size(F.array_distinct(k)) < F.size(k), covered(k)).otherwise(F.lit(0)))
 
 
@@ -75,20 +77,20 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def _singles(word: Column, width: int) -> Column:
-    """The places in the tables of each word and each ending."""
-    place = lambda kind, w: F.pmod(F.xxhash64(F.lit(kind), w), F.lit(width)).cast("int")
-    return F.concat(F.transform(word, lambda w: place(0, w)), F.transform(word, lambda w: place(1, F.right(w, F.lit(ENDING)))))
-
-
-def _pairs(word: Column, width: int) -> Column:
-    """The places in the tables of all pairs of neighbours."""
-    rest = F.slice(word, F.lit(2), F.greatest(F.size(word) - 1, F.lit(0)))
-    return F.transform(rest, lambda w, i: (F.pmod(F.xxhash64(F.get(word, i), w), F.lit(width)) + width).cast("int"))
+def _places(texts: DataFrame, width: int, *keep: str) -> DataFrame:
+    """(keep..., place): the place in the tables of every n-gram of every text, one row each.
 
-
-def _places(word: Column, width: int) -> Column:
-    return F.concat(_singles(word, width), _pairs(word, width))
+    Words and endings are placed below `width`, pairs from there on. The words are split and joined
+    to their neighbours without higher-order functions, so that the whole step is compiled.
+    """
+    body = F.btrim("text", F.lit(SPACES))
+    split = texts.where(F.length(body) > 0).select(*keep, F.split(body, WHITE_SPACE).alias("word"))
+    after = F.slice("word", F.lit(2), F.size("word") - 1)
+    each = split.select(*keep, F.inline(F.arrays_zip("word", after)).alias("word", "next"))
+    place = lambda *value: F.pmod(F.xxhash64(*value), F.lit(width)).cast("int")
+    pair = F.when(F.col("next").isNotNull(), place("word", "next") + width)
+    three = F.array(place("word"), place(F.lit(ENDING), F.right("word", F.lit(ENDING))), pair)
+    return each.select(*keep, F.explode(three).alias("place")).where("place IS NOT NULL")
 
 
 @dataclass
@@ -100,8 +102,7 @@ class Weights:
 
     def scores(self, texts: DataFrame) -> DataFrame:
         """(text_key, log_ratio) of every text with words, from (text_key, text). Copies of a text change no mean."""
-        places = let(words(F.col("text")), lambda w: _places(w, self.width))
-        listed = texts.select("text_key", F.explode(places).alias("place")).withColumn("chunk", F.expr(f"place DIV {CHUNK}"))
+        listed = _places(texts, self.width, "text_key").withColumn("chunk", F.expr(f"CAST(place DIV {CHUNK} AS INT)"))
         table = F.broadcast(self.table) if 2 * self.width <= BROADCAST_WEIGHTS else self.table
         weighed = listed.join(table, "chunk", "left").select("text_key", (F.col("place") >= self.width).alias("pair"), F.coalesce(F.get("ws", F.col("place") % CHUNK).cast("long"), F.lit(0)).alias("w"))
         total = lambda value, kind: F.sum(F.when(kind, value).otherwise(F.lit(0)))
@@ -111,21 +112,18 @@ class Weights:
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> Weights:
     """Weights from the whole of both tables; all are 0 if either has no words."""
-    n_words = pick(corpus, text=text).agg(F.sum(F.size(words(F.col("text"))))).first()[0] or 0
-    width = 1 << math.ceil(math.log2(WIDTH_PER_ROOT * math.sqrt(n_words + 1)))
-
-    def counted(texts: DataFrame, name: str) -> DataFrame:
-        places = let(words(F.col("text")), lambda w: _places(w, width))
-        return pick(texts, text=text).select(F.explode(places).alias("place")).groupBy("place").agg(F.count("*").alias(name))
+    n_bytes = pick(corpus, text=text).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    width = 1 << math.ceil(math.log2(WIDTH_PER_ROOT * math.sqrt(n_bytes + 1)))
 
-    both = counted(corpus, "c").join(counted(trusted, "t"), "place", "full")
-    counts = materialize(both.select("place", *[F.coalesce(n, F.lit(0)).alias(n) for n in "tc"]))
+    sides = [_places(pick(texts, text=text), width).withColumn("trusted", F.lit(t)) for texts, t in ((corpus, 0), (trusted, 1))]
+    count = lambda t: F.sum(F.when(F.col("trusted") == t, F.lit(1)).otherwise(F.lit(0)))
+    counts = materialize(sides[0].unionByName(sides[1]).groupBy("place").agg(count(0).alias("c"), count(1).alias("t")))
     n_t, n_c = counts.agg(F.sum("t"), F.sum("c")).first()
     ratio = F.log((F.col("t") + SMOOTHING) / ((n_t or 0) / (n_c or 1) * F.col("c") + SMOOTHING)) if n_t and n_c else F.lit(0.0)
     weight = F.round(WEIGHT_UNITS * ratio).cast("smallint")
     # A chunk keeps its entries by position; places without any count weigh nothing.
     entries = F.map_from_entries(F.collect_list(F.struct((F.col("place") % CHUNK).alias("at"), weight.alias("w"))))
-    chunks = counts.groupBy(F.expr(f"place DIV {CHUNK}").alias("chunk")).agg(entries.alias("m"))
+    chunks = counts.groupBy(F.expr(f"CAST(place DIV {CHUNK} AS INT)").alias("chunk")).agg(entries.alias("m"))
     listed = F.transform(F.sequence(F.lit(0), F.lit(CHUNK - 1)), lambda at: F.coalesce(F.element_at("m", at), F.lit(0).cast("smallint")))
     return Weights(width, materialize(chunks.select("chunk", listed.alias("ws"))))
 

@@ -84,7 +84,7 @@ def test_ratio_reads_every_word_and_their_order(spark):
     rows = [(0, " ".join(vocabulary)), (1, " ".join(shuffled)), *[(i, good) for i in range(2, 30)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     weights = rules.log_ratios(docs.where("doc_id BETWEEN 2 AND 20"), docs)
-    assert 2 * weights.width > 80_000 and weights.width > rules.log_ratios(docs.limit(1), docs.where("doc_id > 1")).width
-    assert sum(w != 0 for r in weights.table.collect() for w in r.ws) > 50_000
+    assert weights.width > rules.log_ratios(docs.limit(1), docs.where("doc_id > 1")).width
+    assert sum(w != 0 for r in weights.table.collect() for w in r.ws) > weights.width
     ratio = {r.doc_id: r.log_ratio for r in rules.apply_quality_rules(docs, weights).collect()}
     assert ratio[0] < ratio[1] < ratio[2] == ratio[29]

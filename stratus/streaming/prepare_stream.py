@@ -77,7 +77,8 @@ def prepare_batch(
 def new_steps(spark: SparkSession, root: str, documents: int) -> list:
     """Steps over everything that arrived since the last recorded ones, in the order of landing dates.
 
-    A step takes whole landing dates, and further ones while it holds fewer than `documents` documents.
+    A step takes whole landing dates (or months, as the stream sorts them), and further ones while it
+    holds fewer than `documents` documents.
     """
     before = read_or_empty(spark, f"{root}/steps", _STEP).agg(F.max("step").alias("step"), F.max("last_arrival").alias("arrival")).first()
     arrived = read_or_empty(spark, f"{root}/landed", _ARRIVED).where(F.col("batch") > (-1 if before.arrival is None else before.arrival))
@@ -125,7 +126,7 @@ def prepare_silver_stream(
     stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
 
     def receive(rows: DataFrame, batch_id: int) -> None:
-        dated = rows.select(*_LANDING, F.to_date("landed_at").alias("landed_on"))
+        dated = rows.select(*_LANDING, bucket_of(F.to_date("landed_at"), granularity).alias("landed_on"))
         write_batch(dated.repartitionByRange("landed_on", "landing_id"), f"{root}/landed", batch_id, "landed_on")
 
     run_available(stream, receive, f"{root}/checkpoint", f"prepare_silver_stream_{abs(hash(root))}")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stratus.llm import hashing
 from stratus.llm.columns import broadcast_few, pack, pick, unpack
 from stratus.llm.components import connect
+from stratus.sources.store import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -132,14 +133,14 @@ def group_near_copies(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = texts.mapInArrow(
         _signatures(width, bands, band_rows), f"doc_id {id_type}, row_key long, n_shingles long, node binary, bands array<long>"
-    ).checkpoint()
+    ).transform(materialize)
     classes = (
         signed.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
     )
     members = classes.select("node", F.explode("bands").alias("band"))
-    shared = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
+    shared = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").transform(materialize)
     popular = shared.groupBy("node").agg(F.sum("n").alias("popularity"))
     chosen = classes.join(popular, "node", "left_semi").select("node", "row_key")
     sets = (
@@ -147,12 +148,12 @@ def group_near_copies(
         .select("node", "text")
         .mapInArrow(_sets(width), "node binary, shingles array<long>")
         .dropDuplicates(["node"])
-        .checkpoint()
+        .transform(materialize)
     )
     buckets = shared.select("band", "node").join(popular, "node")
     compare = _comparison(sets, percent)
-    links = compare(_with_hubs(buckets)).checkpoint()
-    roots = connect(links.unionByName(_links_across(buckets, connect(links), sets, percent)).checkpoint())
+    links = compare(_with_hubs(buckets)).transform(materialize)
+    roots = connect(links.unionByName(_links_across(buckets, connect(links), sets, percent)).transform(materialize))
     placed = classes.select("node", "least_id").join(roots, "node", "left").withColumn("group_key", F.coalesce("root", "node"))
     least = placed.groupBy("group_key").agg(F.min("least_id").alias("component_id"))
     found = placed.select("node", "group_key").join(least, "group_key")
@@ -176,7 +177,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     chosen = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(best.alias("row_key"))
     copies = groups.groupBy("row_key").agg(F.count("*").alias("n"), F.first("group_key").isNull().alias("wordless"))
     wanted = copies.join(chosen.select("row_key", F.lit(True).alias("best")), "row_key", "left").where("wordless OR best")
-    wanted = wanted.select("row_key", (~F.col("wordless") & (F.col("n") > 1)).alias("repeated")).checkpoint()
+    wanted = wanted.select("row_key", (~F.col("wordless") & (F.col("n") > 1)).alias("repeated")).transform(materialize)
     packed = pack(docs, doc_id=doc_id, text=text).withColumn("row_key", F.xxhash64("doc_id", "text"))
     found = packed.join(broadcast_few(wanted), "row_key")
     kept = found.where("NOT repeated").unionByName(found.where("repeated").dropDuplicates(["row_key"]))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.columns import broadcast_few, pack, unpack
 from stratus.llm.hashing import mix
+from stratus.sources.store import materialize
 
 SHARDS = 8
 NUMBER_RANGES = 4096  # ranges that are numbered side by side; their totals are one small table
@@ -102,7 +103,7 @@ def deal_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, doc_i
                 [*batch.schema.names, "shard", "slot"],
             )
 
-    places = numbered.mapInArrow(run, "row_key long, row_number long, copies long, copy long, shard int, slot long").checkpoint()
+    places = materialize(numbered.mapInArrow(run, "row_key long, row_number long, copies long, copy long, shard int, slot long"))
     single = packed.join(broadcast_few(places.where("copies = 1").drop("copies", "copy")), "row_key")
     # Rows that share a key are mostly equal. They are counted by their values, so different rows stay apart.
     shared = packed.join(broadcast_few(places.where("copies > 1 AND copy = 0").select("row_key")), "row_key")

@@ -146,3 +146,34 @@ def water_balance(state: DataFrame) -> DataFrame:
     ).withColumn("balance_mm", F.col("precipitation_mm") - F.col("et0_mm"))
     so_far = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.withColumn("running_balance_mm", F.sum("balance_mm").over(so_far))
+
+
+RAIN_HOURS = (1, 3, 6, 12, 24)
+
+
+def rain_intensity(state: DataFrame) -> DataFrame:
+    """Per location, UTC year and duration: the greatest rainfall within any such stretch of time.
+
+    A stretch ends with an observation and includes every amount after its start. It may reach back
+    into the year before. `window_end` is the first observation that ends a greatest one.
+
+    Rows are summed by location and month, so that a busy station is spread over many tasks; the last
+    day of a month is lent to the next.
+    """
+    longest = F.make_dt_interval(hours=F.lit(max(RAIN_HOURS)))
+    month = lambda time: F.trunc(utc_date(time), "month")
+    time = F.col("timestamp")
+    rows = state.where(F.col("precipitation_mm").isNotNull()).select(
+        "location_id", "timestamp", "precipitation_mm", F.unix_micros(time).alias("micros"),
+        F.explode(F.array_distinct(F.array(month(time), month(time + longest)))).alias("month"),
+    )
+    order = Window.partitionBy("location_id", "month").orderBy("micros")
+    rain = lambda hours: F.round(F.sum("precipitation_mm").over(order.rangeBetween(1 - hours * 3_600_000_000, 0)), 3)
+    sums = rows.select("location_id", "timestamp", "micros", "month", F.array(*[
+        F.struct(F.lit(hours).alias("duration_hours"), rain(hours).alias("mm")) for hours in RAIN_HOURS
+    ]).alias("sums"))
+    own = sums.where(F.col("month") == month(time)).select("location_id", F.year("timestamp").alias("year"), "timestamp", "micros", F.inline("sums"))
+    most = F.max(F.struct("mm", -F.col("micros"), "timestamp")).alias("most")
+    return own.groupBy("location_id", "year", "duration_hours").agg(most).select(
+        "location_id", "year", "duration_hours", F.col("most.mm").alias("max_precip_mm"), F.col("most.timestamp").alias("window_end")
+    )

@@ -26,8 +26,8 @@ def _tie_break(names: list[str]) -> list[Column]:
     return [F.col(name).desc_nulls_last() for name in names]
 
 
-def current_rows(gold: DataFrame) -> DataFrame:
-    """One row per (location_id, timestamp): latest ingested_at, ties by greatest temperature
+def current_rows(gold: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per (location_id, timestamp) and any further keys: latest ingested_at, ties by greatest temperature
     (NaN and null lowest), remaining ties by the other measures in stored order.
 
     The window is partitioned by the full key, so one busy station spreads over as many
@@ -38,10 +38,20 @@ def current_rows(gold: DataFrame) -> DataFrame:
     temperature = F.col("temperature_c")
     order = [F.col("ingested_at").desc(), temperature_rank_key(temperature).desc_nulls_last(),
              F.isnan(temperature).desc(), *_tie_break(rest)]
-    w = Window.partitionBy("location_id", "timestamp").orderBy(*order)
+    w = Window.partitionBy("location_id", "timestamp", *more_keys).orderBy(*order)
     return gold.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def row_versions(gold: DataFrame) -> DataFrame:
+    """Every row that was current at some time, with `replaced_at`, when a later load of its key took over (or null).
+
+    Among rows of one load the choice is that of `current_rows`.
+    """
+    key = Window.partitionBy("location_id", "timestamp")
+    loads = current_rows(gold, "ingested_at")
+    return loads.withColumn("replaced_at", F.lead("ingested_at").over(key.orderBy("ingested_at")))
+
+
 def missing_as_null(df: DataFrame) -> DataFrame:
     """Every NaN measure becomes null."""
     return df.select(*[nan_to_null(F.col(c)).alias(c) if c in DOUBLE_MEASURES else F.col(c) for c in df.columns])

@@ -63,13 +63,13 @@ STATS_INPUT = ["location_id", "timestamp", "temperature_c", "precipitation_mm",
 EXTREME_FLAGS = ["is_heat_extreme", "is_cold_extreme", "is_heavy_rain", "is_strong_wind", "is_violent_gust"]
 
 
-def daily_aggregates(obs: DataFrame) -> DataFrame:
-    """Per location and UTC day: the 17 daily measures (no catalog attributes).
+def daily_aggregates(obs: DataFrame, *more_keys: str) -> DataFrame:
+    """Per location, UTC day and any further keys: the 17 daily measures (no catalog attributes).
 
     Partial aggregation runs before the shuffle, so a station with many rows per day
     ships one partial row per task and day.
     """
-    return obs.groupBy("location_id", utc_date(F.col("timestamp")).alias("date")).agg(
+    return obs.groupBy("location_id", utc_date(F.col("timestamp")).alias("date"), *more_keys).agg(
         F.avg("temperature_c").alias("avg_temp_c"),
         F.min("temperature_c").alias("min_temp_c"),
         F.max("temperature_c").alias("max_temp_c"),
@@ -105,6 +105,24 @@ def daily_summary(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_daily_attributes(daily_aggregates(obs), catalog)
 
 
+def summary_history(versions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every state of each daily summary: one row per location, UTC day and load that touched the day.
+
+    `versions` are observations with the time from which (`ingested_at`) and until which
+    (`replaced_at`) they counted. A state holds from its load (`valid_from`) to the day's next one
+    (`valid_to`, null for the latest). Each observation is joined to the loads of its own day during which it
+    counted, so the work grows with the number of loads per day, not with the history.
+    """
+    known = versions.join(catalog.select("location_id"), "location_id", "left_semi").withColumn("date", utc_date(F.col("timestamp")))
+    loads = known.select("location_id", "date", F.col("ingested_at").alias("valid_from")).distinct()
+    counted = (F.col("valid_from") >= F.col("ingested_at")) & (F.col("replaced_at").isNull() | (F.col("valid_from") < F.col("replaced_at")))
+    states = daily_aggregates(known.join(loads, ["location_id", "date"]).where(counted).drop("date"), "valid_from")
+    next_load = F.lead("valid_from").over(Window.partitionBy("location_id", "date").orderBy("valid_from"))
+    return states.withColumn("valid_to", next_load).select(
+        "location_id", "date", "valid_from", "valid_to", *DAILY_COLUMNS[DAILY_COLUMNS.index("avg_temp_c"):]
+    )
+
+
 def monthly_summary(daily: DataFrame) -> DataFrame:
     """Monthly summary from daily rows: unweighted means of daily means."""
     month = F.trunc(F.col("date"), "month").alias("month")

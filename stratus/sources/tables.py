@@ -15,6 +15,7 @@ TABLES = (
     "bronze_landings",
     "silver_obs",
     "gold_obs",
+    "archive_replies",
 )
 
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("site_catalog", "site_updates", "collect_runs", "bronze_landings", "silver_obs", "gold_obs")
+TABLES = ("site_catalog", "site_updates", "collect_runs", "bronze_landings", "silver_obs", "gold_obs", "archive_replies")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

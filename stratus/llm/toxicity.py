@@ -1,8 +1,8 @@
 """A toxicity scorer: a bidirectional gated recurrent network with attention over word windows.
 
 A text is cut into overlapping windows that cover every word. Each word enters as a learned
-vector of the word, if it was common enough in training, plus vectors of its first and last
-characters. Two gated recurrent passes read the window, attention pools their states, and the
+vector of the word, if it was common enough in training, plus the mean vector of all its character
+n-grams. Two gated recurrent passes read the window, attention pools their states, and the
 text's score is that of its worst window. The network is trained here with numpy.
 
 Only the label of a whole text is known, not where it is toxic. Training alternates: score all
@@ -24,7 +24,8 @@ from stratus.llm.training import labelled_texts
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, INPUTS = 8, 12
-CHARACTER_BUCKETS = 1 << 12
+CHARACTER_BUCKETS = 1 << 14
+GRAM_BYTES, PIECE_BYTES = 4, 32
 MOST_WORDS = 8_000
 LEAST_TEXTS = 5  # a word in fewer training texts is known by its characters only
 TEXTS_PER_LABEL = 1_000
@@ -32,31 +33,48 @@ TURNS, EPOCHS, BATCH = 4, 3, 64
 WINDOWS_AT_ONCE = 2048
 
 _WORDS = hashing.word_table(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
-Words = tuple[np.ndarray, np.ndarray, np.ndarray]  # word hash, bucket of its start, bucket of its end
+
+
+@dataclass
+class Words:
+    """The words of some texts: which form each word has, and per form its hash and character n-grams."""
+
+    forms: np.ndarray  # per word
+    hashes: np.ndarray  # per form
+    grams: np.ndarray  # buckets of the n-grams of all forms, end to end
+    n_grams: np.ndarray  # per form
 
 
 def read_words(column: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of some texts, A to Z lowered, and their offsets per text.
 
-    A word said several times in a row is read once.
+    A word said several times in a row is read once. Very long words, as in scripts without
+    spaces, are read in pieces.
     """
-    parts, counts = [[np.zeros(0, np.uint64)] * 3], [np.zeros(1, np.int64)]
+    nothing = np.zeros(0, np.int64)
+    parts, counts, n_forms = [(nothing, np.zeros(0, np.uint64), nothing, nothing)], [np.zeros(1, np.int64)], 0
     for _, data, offsets in hashing.slabs(column):
         data = hashing.translated(data, hashing.LOWER_CASE)
         starts, ends, _ = hashing.word_bounds(data, offsets, _WORDS)
+        pieces = -(-(ends - starts) // PIECE_BYTES)
+        ends = np.repeat(ends, pieces)
+        starts = np.repeat(starts, pieces) + PIECE_BYTES * hashing.ragged_range(np.zeros(len(pieces), np.int64), pieces)
+        ends = np.minimum(starts + PIECE_BYTES, ends)
         sums = hashing.prefix_sums(data)
         word, text = hashing.slice_hashes(sums, starts, ends), np.searchsorted(offsets, starts, "right")
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
         starts, ends = starts[new], ends[new]
-        buckets = [
-            hashing.slice_hashes(sums, a, b) % np.uint64(CHARACTER_BUCKETS // 2) + np.uint64(side * CHARACTER_BUCKETS // 2)
-            for side, (a, b) in enumerate(((starts, np.minimum(starts + 3, ends)), (np.maximum(starts, ends - 3), ends)))
-        ]
-        parts.append([hashing.slice_hashes(sums, starts, ends), *buckets])
+        hashes, first, forms = np.unique(word[new], return_index=True, return_inverse=True)
+        length = ends[first] - starts[first]
+        at, start, end = hashing.ragged_range(starts[first], length), np.repeat(starts[first], length), np.repeat(ends[first], length)
+        # One n-gram around each byte; those at either end of the word are shorter and say so.
+        grams = hashing.slice_hashes(sums, np.maximum(at - 1, start), np.minimum(at + GRAM_BYTES - 1, end))
+        grams = hashing.mix(grams + (at == start) + np.uint64(2) * (at + GRAM_BYTES - 1 > end))
+        parts.append((forms + n_forms, hashes, (grams % np.uint64(CHARACTER_BUCKETS)).astype(np.int64), length))
         counts.append(np.diff(np.searchsorted(starts, offsets)))
-    word, first, last = (np.concatenate(x) for x in zip(*parts))
-    return (word, first.astype(np.int64), last.astype(np.int64)), np.cumsum(np.concatenate(counts))
+        n_forms += len(hashes)
+    return Words(*(np.concatenate(x) for x in zip(*parts))), np.cumsum(np.concatenate(counts))
 
 
 def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,16 +146,24 @@ class Network:
         )
 
     def rows(self, words: Words) -> np.ndarray:
-        """The table rows of each word, and a last column for the filler after short texts."""
-        at = np.minimum(np.searchsorted(self.vocabulary, words[0]), max(len(self.vocabulary) - 1, 0))
-        known = self.vocabulary[at] == words[0] if len(self.vocabulary) else np.zeros(len(at), bool)
-        filler = [len(self.vocabulary) + 1, CHARACTER_BUCKETS, CHARACTER_BUCKETS]
-        return np.concatenate([np.stack([np.where(known, at + 1, 0), words[1], words[2]]), np.array(filler)[:, None]], axis=1)
-
-    def gates(self, rows: np.ndarray) -> np.ndarray:
-        w = self.weights
-        vectors = w["words"][rows[0]] + w["characters"][rows[1]] + w["characters"][rows[2]]
-        return vectors @ w["input"] + w["gate_bias"]
+        """The row in `words` of each form, and a last one for the filler after short texts."""
+        at = np.minimum(np.searchsorted(self.vocabulary, words.hashes), max(len(self.vocabulary) - 1, 0))
+        known = self.vocabulary[at] == words.hashes if len(self.vocabulary) else np.zeros(len(at), bool)
+        return np.append(np.where(known, at + 1, 0), len(self.vocabulary) + 1)
+
+    def vectors(self, rows: np.ndarray, grams: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
+        """The input of each form: its word's vector and the mean of its n-grams' vectors."""
+        out = self.weights["words"][rows]
+        some = np.flatnonzero(n_grams)
+        if len(some):
+            first = (np.cumsum(n_grams) - n_grams)[some]
+            out[some] += np.add.reduceat(self.weights["characters"][grams], first) / n_grams[some, None].astype(out.dtype)
+        return out
+
+    def gates(self, words: Words) -> np.ndarray:
+        """The gates of each form and of the filler."""
+        vectors = self.vectors(self.rows(words), words.grams, np.append(words.n_grams, 0))
+        return vectors @ self.weights["input"] + self.weights["gate_bias"]
 
     def forward(self, gates: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Log odds for gates[time, window, 6 * hidden]."""
@@ -151,11 +177,13 @@ class Network:
         pooled = (attention[:, :, None] * states).sum(axis=0)
         return pooled @ w["output"] + w["bias"], (kept_a, kept_b, states, attention, pooled)
 
-    def gradients(self, rows: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean log loss and its gradients for windows given as rows[3, time, window]."""
+    def gradients(
+        self, forms: np.ndarray, rows: np.ndarray, grams: np.ndarray, n_grams: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, dict[str, np.ndarray]]:
+        """Mean log loss and its gradients for windows given as forms[time, window], with the rows and n-grams of each form."""
         w = self.weights
-        vectors = w["words"][rows[0]] + w["characters"][rows[1]] + w["characters"][rows[2]]
-        logits, (kept_a, kept_b, states, attention, pooled) = self.forward(vectors @ w["input"] + w["gate_bias"])
+        vectors = self.vectors(rows, grams, n_grams)
+        logits, (kept_a, kept_b, states, attention, pooled) = self.forward((vectors @ w["input"] + w["gate_bias"])[forms])
         loss = float(np.mean(np.logaddexp(0, logits) - labels * logits))
         d = (_sigmoid(logits) - labels).astype(logits.dtype) / len(labels)
         g = {"output": pooled.T @ d, "bias": d.sum(keepdims=True)}
@@ -168,22 +196,23 @@ class Network:
         d_back, g["backward"] = _unread(d_states[::-1, :, HIDDEN:], kept_b, w["backward"])
         d_gates = np.concatenate([d_ahead, d_back[::-1]], axis=2)
         g["gate_bias"] = d_gates.sum(axis=(0, 1))
-        g["input"] = np.einsum("tni,tng->ig", vectors, d_gates)
-        d_vectors = d_gates @ w["input"].T
+        by_form = np.zeros((len(rows), 6 * HIDDEN), d_gates.dtype)
+        np.add.at(by_form, forms, d_gates)
+        g["input"] = vectors.T @ by_form
+        d_vectors = by_form @ w["input"].T
         g["words"], g["characters"] = np.zeros_like(w["words"]), np.zeros_like(w["characters"])
-        np.add.at(g["words"], rows[0], d_vectors)
-        for k in (1, 2):
-            np.add.at(g["characters"], rows[k], d_vectors)
+        np.add.at(g["words"], rows, d_vectors)
+        np.add.at(g["characters"], grams, np.repeat(d_vectors / np.maximum(n_grams, 1)[:, None].astype(d_vectors.dtype), n_grams, axis=0))
         return loss, g
 
     def score_windows(self, words: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(log odds, first word, text) of every window."""
         start, text = windows(offsets)
-        gates = self.gates(self.rows(words))
+        gates, forms = self.gates(words), np.append(words.forms, len(words.hashes))
         out = np.zeros(len(start), np.float32)
         for at in range(0, len(start), WINDOWS_AT_ONCE):
             part = slice(at, at + WINDOWS_AT_ONCE)
-            out[part] = self.forward(gates[places(start[part], offsets[text[part] + 1], len(gates) - 1)])[0]
+            out[part] = self.forward(gates[forms[places(start[part], offsets[text[part] + 1], len(forms) - 1)]])[0]
         return out, start, text
 
     def scores(self, column: pa.Array) -> np.ndarray:
@@ -205,7 +234,7 @@ def places(start: np.ndarray, end: np.ndarray, filler: int) -> np.ndarray:
 def fit(words: Words, offsets: np.ndarray, labels: np.ndarray, seed: int = 1) -> Network:
     """Train on whole texts; without texts of both labels the network stays as drawn."""
     text = np.repeat(np.arange(len(labels)), np.diff(offsets))
-    pairs = np.unique(np.stack([words[0], text.astype(np.uint64)]), axis=1)[0]
+    pairs = np.unique(np.stack([words.hashes[words.forms], text.astype(np.uint64)]), axis=1)[0]
     common, n = np.unique(pairs, return_counts=True)
     order = np.argsort(-n, kind="stable")[:MOST_WORDS]
     network = Network.new(np.sort(common[order][n[order] >= LEAST_TEXTS]), seed)
@@ -213,6 +242,8 @@ def fit(words: Words, offsets: np.ndarray, labels: np.ndarray, seed: int = 1) ->
         return network
     rng = np.random.default_rng(seed)
     rows, mean, square, step = network.rows(words), {}, {}, 0
+    forms, n_grams = np.append(words.forms, len(words.hashes)), np.append(words.n_grams, 0)
+    first_gram = np.cumsum(n_grams) - n_grams
     for turn in range(TURNS):
         odds, start, text = network.score_windows(words, offsets)
         odds = odds if turn else rng.random(len(odds))
@@ -225,7 +256,9 @@ def fit(words: Words, offsets: np.ndarray, labels: np.ndarray, seed: int = 1) ->
             for at in range(0, len(chosen), BATCH):
                 part = chosen[at : at + BATCH]
                 step += 1
-                _, g = network.gradients(rows[:, places(start[part], offsets[text[part] + 1], rows.shape[1] - 1)], labels[text[part]])
+                used, at_form = np.unique(forms[places(start[part], offsets[text[part] + 1], len(forms) - 1)], return_inverse=True)
+                grams = words.grams[hashing.ragged_range(first_gram[used], n_grams[used])]
+                _, g = network.gradients(at_form, rows[used], grams, n_grams[used], labels[text[part]])
                 for name, d in g.items():
                     mean[name] = 0.9 * mean.get(name, 0) + 0.1 * d
                     square[name] = 0.99 * square.get(name, 0) + 0.01 * d * d

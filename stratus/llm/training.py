@@ -16,10 +16,12 @@ def held_out(doc_id: Column) -> Column:
 def labelled_texts(docs: DataFrame, labels: DataFrame, target: str, most_per_class: int) -> DataFrame:
     """(text, label): whole texts of at most `most_per_class` ids of either label, chosen by hash.
 
-    The chosen ids are few enough to broadcast. An id with several labels counts as 1 if any is.
+    The chosen ids are few enough to broadcast. An id with several labels counts as 1 if any is; of
+    an id with several texts, one is taken.
     """
     known = pick(labels, doc_id="doc_id", label=target).where("doc_id IS NOT NULL AND label IN (0, 1)")
     known = known.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_per_class) for k in (0, 1)]
     texts = pick(docs, doc_id="doc_id", text="text")
-    return texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "label")
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from stratus.llm import subword_classifier, toxicity
 
@@ -45,6 +46,20 @@ def test_toxicity_network(spark):
     assert toxicity.score(docs.limit(0), network).count() == 0
 
 
+def test_toxicity_sees_inside_unknown_words(spark):
+    # The made-up marker is always inside another word, with ever new letters around it.
+    docs, labels, truth = tables(spark, "xx")
+    hidden = F.transform(F.split("text", " "), lambda w, i: F.when(w == "xx", F.concat(F.hex(F.crc32(F.concat("text", i.cast("string")))), F.lit("qblurg"), F.hex(i + 4000))).otherwise(w))
+    docs = docs.withColumn("text", F.array_join(hidden, " "))
+    assert accuracy(toxicity.score(docs, toxicity.train(docs, labels)), truth) > 0.95
+
+
+def test_long_words_are_read_whole():
+    words, offsets = toxicity.read_words(pa.array(["a" * 100 + "b", None, "Abc abc abd"]))
+    assert offsets.tolist() == [0, 2, 2, 4]  # equal pieces in a row count once
+    assert words.n_grams[words.forms].tolist() == [32, 5, 3, 3]
+
+
 def test_windows_cover_every_word():
     offsets = np.cumsum([0, 0, 1, 32, 33, 48, 200])
     start, text = toxicity.windows(offsets)
@@ -56,16 +71,17 @@ def test_windows_cover_every_word():
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     network = toxicity.Network.new(np.arange(1, 6, dtype=np.uint64), dtype=np.float64)
-    rows = np.stack([rng.integers(0, 7, (5, 4)), rng.integers(0, 9, (5, 4)), rng.integers(0, 9, (5, 4))])
+    n_grams = np.array([3, 1, 0, 4, 2, 0])
+    words = rng.integers(0, 6, (5, 4)), np.array([1, 0, 0, 3, 5, 6]), rng.integers(0, 9, n_grams.sum()), n_grams
     labels = np.array([0, 1, 1, 0])
-    _, g = network.gradients(rows, labels)
+    _, g = network.gradients(*words, labels)
     for name, weights in network.weights.items():
         flat = weights.reshape(-1)
         for k in np.argsort(-np.abs(g[name].reshape(-1)))[:3]:
             was, step = flat[k], 1e-6
             flat[k] = was + step
-            up = network.gradients(rows, labels)[0]
+            up = network.gradients(*words, labels)[0]
             flat[k] = was - step
-            down = network.gradients(rows, labels)[0]
+            down = network.gradients(*words, labels)[0]
             flat[k] = was
             assert abs((up - down) / (2 * step) - g[name].reshape(-1)[k]) < 1e-6, name

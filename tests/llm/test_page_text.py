@@ -71,5 +71,15 @@ def test_template_of_a_host_is_deleted(spark):
     assert (got["http://alone/"], got["http://two/a"], got["http://two/b"]) == ("x\ny", "t", "u")
 
 
+def test_article_on_every_page_is_template(spark):
+    """A teaser in an article element of its own goes; an article that shares some lines stays whole."""
+    page = "<article><p>Offer</p><p>of the week</p></article><article><p>By the editors</p><p>story {}</p></article>"
+    rows = [(f"http://h/{i}", page.format(i)) for i in range(5)] + [("http://one/", page.format(9))]
+    assert texts(spark, rows) == [
+        *[(f"http://h/{i}", f"By the editors\nstory {i}") for i in range(5)],
+        ("http://one/", "Offer\nof the week\nBy the editors\nstory 9"),
+    ]
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == []

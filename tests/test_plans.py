@@ -9,6 +9,7 @@ import io
 import pytest
 
 from stratus.plans import climate, ingest, maintenance, quality, serve
+from stratus.sources import tables
 
 
 def plan_text(df) -> str:
@@ -58,3 +59,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small):
         text = plan_text(df)
         assert "WindowGroupLimit" in text
         assert text.index("Exchange") < text.rindex("WindowGroupLimit")
+
+
+def test_tasks_stay_small_on_a_large_table(spark, small, tmp_path):
+    """Spark reckons with 4 MB for opening a file, so a task may take four of these."""
+    tables.gold_obs(spark, small).limit(80).repartition(80).write.parquet(f"{tmp_path}/gold_obs.parquet")
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.set(setting, "128m")
+    assert tables.gold_obs(spark, str(tmp_path)).rdd.getNumPartitions() >= 20
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 16 << 20

@@ -65,8 +65,9 @@ def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def silver_gold_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Each Silver file compared with the stored observations inside its window."""
     ensure_utc(spark)
-    state = gold.gold_state(tables.gold_obs(spark, folder))
-    return publish.silver_gold_reconcile(tables.silver_obs(spark, folder), state)
+    stored = tables.gold_obs(spark, folder)
+    times = stored.select("location_id", "timestamp").distinct()
+    return publish.silver_gold_reconcile(tables.silver_obs(spark, folder), gold.gold_state(stored), times)
 
 
 def serve_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,8 @@ def test_tasks_stay_small_on_a_large_table(spark, small, tmp_path):
         spark.conf.set(setting, "128m")
     assert tables.gold_obs(spark, str(tmp_path)).rdd.getNumPartitions() >= 20
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 16 << 20
+
+
+def test_reconciling_sorts_whole_rows_once(spark, small):
+    text = plan_text(maintenance.silver_gold_reconcile(spark, small))
+    assert text.count("- Window (") == 1

@@ -169,11 +169,13 @@ def rain_intensity(state: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("location_id", "month").orderBy("micros")
     rain = lambda hours: F.round(F.sum("precipitation_mm").over(order.rangeBetween(1 - hours * 3_600_000_000, 0)), 3)
-    sums = rows.select("location_id", "timestamp", "micros", "month", F.array(*[
-        F.struct(F.lit(hours).alias("duration_hours"), rain(hours).alias("mm")) for hours in RAIN_HOURS
-    ]).alias("sums"))
-    own = sums.where(F.col("month") == month(time)).select("location_id", F.year("timestamp").alias("year"), "timestamp", "micros", F.inline("sums"))
-    most = F.max(F.struct("mm", -F.col("micros"), "timestamp")).alias("most")
-    return own.groupBy("location_id", "year", "duration_hours").agg(most).select(
+    sums = rows.select("location_id", "timestamp", "micros", "month", *[rain(hours).alias(f"mm_{hours}") for hours in RAIN_HOURS])
+    # Each month's greatest sums are taken first, as one row for all durations.
+    most = lambda hours: F.max(F.struct(F.col(f"mm_{hours}").alias("mm"), -F.col("micros"), "timestamp"))
+    months = sums.where(F.col("month") == month(time)).groupBy("location_id", "month").agg(F.array(*[
+        F.struct(F.lit(hours).alias("duration_hours"), most(hours).alias("most")) for hours in RAIN_HOURS
+    ]).alias("months"))
+    greatest = months.select("location_id", F.year("month").alias("year"), F.inline("months"))
+    return greatest.groupBy("location_id", "year", "duration_hours").agg(F.max("most").alias("most")).select(
         "location_id", "year", "duration_hours", F.col("most.mm").alias("max_precip_mm"), F.col("most.timestamp").alias("window_end")
     )

@@ -70,6 +70,12 @@ def test_tasks_stay_small_on_a_large_table(spark, small, tmp_path):
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 16 << 20
 
 
+def test_rain_is_reduced_to_months_before_durations_become_rows(spark, small):
+    text = plan_text(climate.rain_intensity(spark, small))
+    durations = text.index("Generate")
+    assert "Aggregate" in text[durations : text.index("Window", durations)]
+
+
 def test_reconciling_sorts_whole_rows_once(spark, small):
     text = plan_text(maintenance.silver_gold_reconcile(spark, small))
     assert text.count("- Window (") == 1

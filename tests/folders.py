@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -75,3 +77,8 @@ def temperatures(table) -> dict:
     return {tuple(r[:3]): r.temperature_c for r in rows}
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

@@ -45,6 +45,16 @@ def test_later_files_leave_other_load_times_and_days_alone(spark, scratch_dir):
     assert load_days(spark, store)["a", 1, 1] == 21
 
 
+def test_stored_rows_are_copied_without_grouping(spark, scratch_dir, monkeypatch):
+    plans, keep = [], gold_table.materialize
+    monkeypatch.setattr(gold_table, "materialize", lambda df: plans.append(folders.plan_text(df)) or keep(df))
+    stored = spark.createDataFrame(gold("a", 1, [0.0, -0.0, 4.0]), folders.SCHEMAS["gold_obs"])
+    gold_table.initialise_gold(stored, f"{scratch_dir}/gold")
+    load(spark, f"{scratch_dir}/gold", silver("a", 1, [1.0]), 21)
+    assert plans[-1].index("Union") < plans[-1].index("Aggregate")
+    assert str(temperatures(gold_table.read_gold(spark, f"{scratch_dir}/gold"))["a", 1, 1]) == "0.0"
+
+
 def test_parts_in_any_order_give_the_same_table(spark, scratch_dir):
     a, b = silver("a", 1, [1.0, 2.0, 3.0]), [(folders.key("silver", "a", 2), *r[1:]) for r in silver("a", 1, [7.0, 8.0], start=2)]
     results = []

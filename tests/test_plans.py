@@ -3,20 +3,11 @@ pruned, and no query evaluates Python outside the archive fetch."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 import pytest
 
 from stratus.plans import climate, ingest, maintenance, quality, serve
 from stratus.sources import tables
-
-
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
+from tests.folders import plan_text
 
 
 def test_slice_filter_is_pushed_to_the_scan(spark, small):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratus.llm import blocks, byte_strings
@@ -43,6 +45,19 @@ def test_equals_brute_force(spark, monkeypatch, piece):
     assert byte_strings.remove_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_windows_of_a_block_take_little_memory():
+    """There is a window for almost every byte, so nothing may be kept for each of them."""
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(97, 123, 1 << 20, np.uint8).tobytes().decode() for _ in range(6)]
+    table = pa.table({"row_key": range(6), "text": texts, "rest": [b""] * 6})
+    block = byte_strings._Block(table, 400)
+    tracemalloc.start()
+    block.anchors()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * len(block.data)
+
+
 def test_keys_survive_packing():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**64 - 1, 1000, dtype=np.uint64))
     assert (blocks.unpack_keys(blocks.pack_keys(keys)) == keys).all()

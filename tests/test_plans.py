@@ -3,9 +3,12 @@ pruned, and no query evaluates Python outside the archive fetch."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from stratus.plans import climate, ingest, maintenance, quality, serve
+from stratus import config
+from stratus.plans import climate, ingest, maintenance, quality, repair, serve
 from stratus.sources import tables
 from tests.folders import plan_text
 
@@ -61,6 +64,22 @@ def test_tasks_stay_small_on_a_large_table(spark, small, tmp_path):
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 16 << 20
 
 
+LARGE = [repair.gap_repair]
+
+
+@pytest.mark.parametrize("fn", LARGE, ids=lambda f: f.__name__)
+def test_larger_tables_are_sorted_in_more_parts(spark, small, monkeypatch, fn):
+    """A part of the stored observations stands for a bounded size of their file."""
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(config, "PARTITION_BYTES", 1000)
+    try:
+        text = plan_text(fn(spark, small))
+    finally:
+        spark.conf.unset(initial)
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(location_id#\d+, timestamp#\d+, (\d+)\)", text)]
+    assert parts and min(parts) >= config.stored_bytes(spark, f"{small}/gold_obs.parquet") // 1000
+
+
 def test_rain_is_reduced_to_months_before_durations_become_rows(spark, small):
     text = plan_text(climate.rain_intensity(spark, small))
     durations = text.index("Generate")

@@ -64,7 +64,9 @@ def test_tasks_stay_small_on_a_large_table(spark, small, tmp_path):
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 16 << 20
 
 
-LARGE = [repair.gap_repair, maintenance.publish_gold, quality.missing_value_audit, climate.water_balance, climate.wind_rose]
+LARGE = [
+    repair.gap_repair, maintenance.publish_gold, quality.missing_value_audit, climate.water_balance, climate.wind_rose, ingest.variable_backfill,
+]
 
 
 @pytest.mark.parametrize("fn", LARGE, ids=lambda f: f.__name__)

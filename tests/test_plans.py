@@ -9,7 +9,9 @@ import pytest
 
 from stratus import config
 from stratus.plans import climate, ingest, maintenance, quality, repair, serve
+from stratus.schema import GOLD_SCHEMA
 from stratus.sources import tables
+from stratus.streaming.common import file_stream, table_glob
 from tests.folders import plan_text
 
 
@@ -82,6 +84,17 @@ def test_larger_tables_are_sorted_in_more_parts(spark, small, monkeypatch, fn):
     assert parts and min(parts) >= config.stored_bytes(spark, f"{small}/gold_obs.parquet") // 1000
 
 
+def test_streams_of_larger_tables_are_sorted_in_more_parts(spark, small, monkeypatch):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(config, "PARTITION_BYTES", 1000)
+    source = table_glob(small, "gold_obs")
+    try:
+        file_stream(spark, source, GOLD_SCHEMA)
+        assert int(spark.conf.get(initial)) >= config.stored_bytes(spark, f"{small}/gold_obs.parquet") // 1000 > 8
+    finally:
+        spark.conf.unset(initial)
+
+
 def test_rain_is_reduced_to_months_before_durations_become_rows(spark, small):
     text = plan_text(climate.rain_intensity(spark, small))
     durations = text.index("Generate")
